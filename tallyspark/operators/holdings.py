@@ -68,7 +68,7 @@ def holders_per_ticker(latest: DataFrame) -> DataFrame:
 def close_extremes(prices: DataFrame) -> DataFrame:
     """Per ticker: close at its earliest and latest priced date (largest
     close when several rows share the date)."""
-    priced = prices.where(F.col("close").isNotNull())
+    priced = prices.where(F.col("close").isNotNull() & F.col("bar_date").isNotNull())
     agg = priced.groupBy("ticker").agg(
         F.min(F.struct("bar_date", (-F.col("close")).alias("neg"))).alias("f"),
         F.max(F.struct("bar_date", "close")).alias("l"))

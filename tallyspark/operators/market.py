@@ -93,7 +93,7 @@ def daily_closes(master: DataFrame) -> DataFrame:
 def last_closes(prices: DataFrame) -> DataFrame:
     """Per ticker: the latest bar_date with a non-null close and the largest
     close on that date, as one max over (date, close) pairs."""
-    latest = (prices.where(F.col("close").isNotNull())
+    latest = (prices.where(F.col("close").isNotNull() & F.col("bar_date").isNotNull())
               .groupBy("ticker")
               .agg(F.max(F.struct("bar_date", "close")).alias("m")))
     return latest.select("ticker", F.col("m.bar_date").alias("last_date"),
