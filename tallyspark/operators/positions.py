@@ -65,20 +65,17 @@ def pair_flows(enriched: DataFrame, group: str) -> DataFrame:
             .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("flow")))
 
 
-def positions_on_dates(flows: DataFrame, keys: list[str], dates: DataFrame,
-                       from_first_date: bool = True) -> DataFrame:
-    """Running sum of ``flow`` per ``keys`` on every date of ``dates``.
+def position_intervals(flows: DataFrame, keys: list[str], dates: DataFrame) -> DataFrame:
+    """Constant-position intervals per ``keys`` over the date array ``d``.
 
     ``flows`` has columns keys + trade_date + flow; ``dates`` is a one-row
-    DataFrame holding the sorted date array ``d``. Output columns: keys, k
-    (0-based index into ``d``) and quantity. With ``from_first_date`` every
-    key gets rows from the first date (zeros before its first flow);
-    otherwise its rows start at its first flow.
+    DataFrame holding the sorted date array ``d``. A flow counts from the
+    first date on or after its trade day. Output: keys, idx (first date index
+    of the interval), next_idx (exclusive end), cum (position held over the
+    interval) and is_first (the key's first interval).
 
     The running sum is a window over the netted flows only, partitioned by
-    the keys: one row per key and slot. Each row then covers a contiguous
-    index range up to the key's next flow, and the key x date grid is made by
-    ``explode`` at the end, so grid rows are never shuffled or sorted.
+    the keys: one row per key and date slot, bounded by the calendar.
     """
     n_dates = F.size(dates.select("d").scalar())
     slots = F.broadcast(date_slots(dates))
@@ -88,12 +85,25 @@ def positions_on_dates(flows: DataFrame, keys: list[str], dates: DataFrame,
                .withColumn("idx", F.coalesce(F.col("idx"), n_dates))
                .groupBy(*keys, "idx").agg(F.sum("flow").alias("flow")))
     w = Window.partitionBy(*keys).orderBy("idx")
-    intervals = indexed.select(
+    return indexed.select(
         *keys, "idx",
         F.sum("flow").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         .alias("cum"),
         F.coalesce(F.lead("idx").over(w), n_dates).alias("next_idx"),
         F.lag("idx").over(w).isNull().alias("is_first"))
+
+
+def positions_on_dates(flows: DataFrame, keys: list[str], dates: DataFrame,
+                       from_first_date: bool = True) -> DataFrame:
+    """Running sum of ``flow`` per ``keys`` on every date of ``dates``.
+
+    Output columns: keys, k (0-based index into ``d``) and quantity. With
+    ``from_first_date`` every key gets rows from the first date (zeros before
+    its first flow); otherwise its rows start at its first flow. Each
+    interval is exploded over its index range at the end of the plan, so the
+    key x date grid is never shuffled or sorted.
+    """
+    intervals = position_intervals(flows, keys, dates)
     if from_first_date:
         start = F.when(F.col("is_first"), F.lit(0)).otherwise(F.col("idx"))
     else:
@@ -131,18 +141,65 @@ def valued_positions(positions: DataFrame, prices: DataFrame, group: str) -> Dat
         F.coalesce(F.col("quantity") * F.col("close_sum"), F.lit(0.0)).alias("market_value"))
 
 
-def value_report(positions: DataFrame, prices: DataFrame, group: str) -> DataFrame:
+# Report dates per block of the blocked valuation.
+VALUE_BLOCK = 64
+
+
+def close_blocks(prices: DataFrame, dates: DataFrame, block: int = VALUE_BLOCK) -> DataFrame:
+    """(ticker, blk, closes): per ticker and block of ``block`` report dates,
+    a dense array of the day's summed non-null closes (0.0 where none)."""
+    exact = dates.select(F.posexplode("d").alias("idx", "bar_date"))
+    stats = (daily_close_stats(prices).where(F.col("close_count") > 0)
+             .join(F.broadcast(exact), "bar_date")
+             .select("ticker", "idx", "close_sum"))
+    cells = stats.groupBy("ticker", F.floor(F.col("idx") / block).alias("blk")).agg(
+        F.map_from_entries(F.collect_list(
+            F.struct((F.col("idx") % block).cast("int").alias("j"), "close_sum"))).alias("m"))
+    return cells.select("ticker", "blk", F.transform(
+        F.sequence(F.lit(0), F.lit(block - 1)),
+        lambda j: F.coalesce(F.element_at(F.col("m"), j), F.lit(0.0))).alias("closes"))
+
+
+def value_report(enriched: DataFrame, prices: DataFrame, group: str,
+                 block: int = VALUE_BLOCK) -> DataFrame:
     """Market value per report date and group, 0 where nothing is priced.
 
-    Every group with a pair appears on every report date, since the position
-    grid covers all of them.
+    Every group with a pair appears on every report date. Valuation is
+    blocked over the date axis: each non-zero position interval is split at
+    block boundaries, joined once per (ticker, block) to a dense array of
+    closes, turned into a contribution array, and the arrays are summed per
+    (group, block). Rows per report date appear only in the final output,
+    which is the report itself, so the pair x date grid is never formed.
     """
-    stats = (daily_close_stats(prices).where(F.col("close_count") > 0)
-             .select("ticker", F.col("bar_date").alias("report_date"), "close_sum"))
-    joined = positions.join(stats, ["ticker", "report_date"], "left")
-    return (joined.groupBy("report_date", group)
-            .agg(F.coalesce(F.sum(F.col("quantity") * F.col("close_sum")), F.lit(0.0))
-                 .alias("market_value")))
+    flows = pair_flows(enriched, group)
+    dates = report_dates(flows)
+    d = dates.select("d").scalar()
+    n = F.size(d)
+    intervals = (position_intervals(flows, [group, "ticker"], dates)
+                 .where((F.col("cum") != 0) & (F.col("idx") < F.col("next_idx")))
+                 .select(group, "ticker", F.col("idx").alias("lo"),
+                         F.col("next_idx").alias("hi"), "cum"))
+    pieces = intervals.select(
+        "*", F.explode(F.sequence(F.floor(F.col("lo") / block),
+                                  F.floor((F.col("hi") - 1) / block))).alias("blk"))
+    priced = pieces.join(close_blocks(prices, dates, block), ["ticker", "blk"], "inner")
+    base = F.col("blk") * block
+    contrib = F.transform("closes", lambda c, j: F.when(
+        (base + j >= F.col("lo")) & (base + j < F.col("hi")), F.col("cum") * c)
+        .otherwise(F.lit(0.0)))
+    zeros = F.array_repeat(F.lit(0.0), block)
+    summed = (priced.select(group, "blk", contrib.alias("v"))
+              .groupBy(group, "blk").agg(F.collect_list("v").alias("vs"))
+              .select(group, "blk", F.aggregate(
+                  "vs", zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("v")))
+    n_blocks = F.floor((n - 1) / block)
+    universe = flows.select(group).distinct().select(
+        group, F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks)).alias("blk"))
+    full = universe.join(summed, [group, "blk"], "left")
+    cells = full.select(group, "blk", F.posexplode(F.coalesce("v", zeros)).alias("j", "market_value"))
+    k = F.col("blk") * block + F.col("j")
+    return cells.where(k < n).select(F.element_at(d, (k + 1).cast("int")).alias("report_date"),
+                                     group, "market_value")
 
 
 def allocation_all_dates(category_values: DataFrame) -> DataFrame:
@@ -168,8 +225,7 @@ def category_allocation_by_account(enriched: DataFrame, prices: DataFrame) -> Da
     account's value that date (unrounded)."""
     both = enriched.where(F.col("account").isNotNull() & F.col("category").isNotNull()) \
         .withColumn("_acct_cat", F.struct("account", "category"))
-    positions = running_positions(both, "_acct_cat")
-    values = value_report(positions, prices, "_acct_cat")
+    values = value_report(both, prices, "_acct_cat")
     w = Window.partitionBy("report_date", F.col("_acct_cat.account"))
     return values.select(
         "report_date", F.col("_acct_cat.account").alias("account"),

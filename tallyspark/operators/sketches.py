@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch (HLL++).
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 # Groups whose sketch estimate is at most this are recounted exactly; the
 # margin keeps groups with true counts up to 100 in the exact path.
 EXACT_DISTINCT_LIMIT = 150

@@ -82,13 +82,11 @@ def valued_positions_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 def account_values(i: Inputs, enriched: DataFrame | None = None) -> DataFrame:
     enriched = i.enriched if enriched is None else enriched
-    return positions.value_report(
-        positions.running_positions(enriched, "account"), i.prices, "account")
+    return positions.value_report(enriched, i.prices, "account")
 
 
 def category_values(i: Inputs) -> DataFrame:
-    return positions.value_report(
-        positions.running_positions(i.enriched, "category"), i.prices, "category")
+    return positions.value_report(i.enriched, i.prices, "category")
 
 
 def _publish_wide(i: Inputs, long_df: DataFrame, job: str, series: str, value: str) -> None:

@@ -102,7 +102,7 @@ REPORT_DATES = [D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 5), D(2024, 1, 8)]
 
 def account_table(spark, **kw):
     e, prices = enriched_and_prices(spark, **kw)
-    v = positions.value_report(positions.running_positions(e, "account"), prices, "account")
+    v = positions.value_report(e, prices, "account")
     return as_table(v, "report_date", "account", "market_value")
 
 
@@ -115,7 +115,7 @@ def test_account_value_report(spark):
 
 def test_category_value_report_and_allocations(spark):
     e, prices = enriched_and_prices(spark)
-    values = positions.value_report(positions.running_positions(e, "category"), prices, "category")
+    values = positions.value_report(e, prices, "category")
     table = as_table(values, "report_date", "category", "market_value")
     assert [table[d]["Bond"] for d in REPORT_DATES] == [0, 100, 0, 110]
     assert [table[d]["Equity"] for d in REPORT_DATES] == [100, 110, 78, 112]
