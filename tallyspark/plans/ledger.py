@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import categories as cat
+from tallyspark.operators import inference
 from tallyspark.operators import ledger as led
 from tallyspark.operators import sketches
 from tallyspark.plans.inputs import Inputs
@@ -70,3 +71,17 @@ def category_map_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers mapped to more than one category."""
     return cat.category_conflicts(Inputs(spark, data_dir).securities)
+
+
+def category_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested category for traded tickers without one, from the nearest
+    category centroid of price and dividend behaviour."""
+    i = Inputs(spark, data_dir)
+    return inference.infer_categories(i.trades, i.securities, i.price_master, i.dividend_master)
+
+
+def category_inference_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out check of the category suggestions over the categorised
+    tickers: true and predicted category per ticker."""
+    i = Inputs(spark, data_dir)
+    return inference.leave_one_out_accuracy(i.securities, i.price_master, i.dividend_master)
