@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyspark.operators import market
 from tallyspark.plans.inputs import Inputs
 from tallyspark.sinks import publish as pub
+from tallyspark.functions.scalars import ex_day
+from tallyspark.session import scratch_path
+from tallyspark.sources.snapshots import discover_snapshots as find_snapshots
 from tallyspark.sources.snapshots import write_snapshots as write_snapshot_files
 
 AS_OF = dt.date(2024, 12, 31)
@@ -67,6 +70,16 @@ def write_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_snapshot_files(i.price_master, i.out("snapshots"))
 
 
+def discover_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both masters as snapshot folders into a fresh folder, then find
+    every history and dividend snapshot below it, one path per snapshot."""
+    i = Inputs(spark, data_dir)
+    root = scratch_path(spark, "snapshots")
+    write_snapshot_files(i.price_master, root, "history")
+    write_snapshot_files(i.dividend_master.withColumn("ex_day", ex_day("ex_date")), root, "dividend")
+    return find_snapshots(spark, root)
+
+
 def refresh_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both masters (each published atomically) and summarise them."""
     i = Inputs(spark, data_dir)
