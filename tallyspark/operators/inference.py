@@ -124,7 +124,8 @@ def infer_categories(trades: DataFrame, securities: DataFrame, pmaster: DataFram
     Returns one row per such ticker: why it has no category (``no_row`` or
     ``missing``), whether it has enough price history to be described, the
     suggestion with its score and centroid distance, the runner-up and its
-    score, the margin between the two scores, and the features. Tickers without price history keep a null suggestion.
+    score, the margin between the two scores, and the features. Tickers
+    without price history keep a null suggestion.
     """
     cmap = category_map_clean(securities)
     traded = trades.select(tidy_ticker("ticker").alias("ticker")) \
