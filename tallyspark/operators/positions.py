@@ -7,7 +7,9 @@ report date, accumulate, then value each position at that day's close.
 Plan shape, chosen for scale:
 
 * Netting is a partial-then-final hash aggregate, so a hot ticker or account
-  is combined map-side before the shuffle.
+  is combined map-side before the shuffle. The netted flows are written once
+  and read back (``stage``): the report dates, the intervals and the group
+  universe all read that copy, so the ledger is scanned once per job.
 * Report dates are distinct trade days. Their number is bounded by the
   calendar (at most 366 per year of history) rather than by ledger volume,
   so they travel as one sorted array from a scalar subquery, plus a
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.scalars import safe_pct, round2
 from tallyspark.operators.market import daily_close_stats
+from tallyspark.sinks.publish import stage
 
 
 def net_flows(enriched: DataFrame, group: str) -> DataFrame:
@@ -120,7 +123,7 @@ def running_positions(enriched: DataFrame, group: str) -> DataFrame:
     """Running position of every observed (group, ticker) on every report
     date (the distinct trade days). Zero before a pair's first trade; may be
     negative."""
-    flows = pair_flows(enriched, group)
+    flows = stage(pair_flows(enriched, group), f"{group}-flows")
     dates = report_dates(flows)
     grid = positions_on_dates(flows, [group, "ticker"], dates)
     return grid.select(F.element_at(dates.select("d").scalar(), F.col("k") + 1)
@@ -171,7 +174,7 @@ def value_report(enriched: DataFrame, prices: DataFrame, group: str,
     (group, block). Rows per report date appear only in the final output,
     which is the report itself, so the pair x date grid is never formed.
     """
-    flows = pair_flows(enriched, group)
+    flows = stage(pair_flows(enriched, group), f"{group}-flows")
     dates = report_dates(flows)
     d = dates.select("d").scalar()
     n = F.size(d)

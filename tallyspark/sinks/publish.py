@@ -94,3 +94,20 @@ def publish_and_read(df: DataFrame, table_dir: str, fmt: str = "parquet",
     path = publish(df, table_dir, fmt=fmt, partition_by=partition_by)
     return spark.read.schema(df.schema).format(fmt).load(path) if not partition_by \
         else spark.read.format(fmt).load(path).select(*df.columns)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder below the output root and return
+    a reader of it.
+
+    A plan that uses an intermediate result several times, each use pruned
+    differently, would otherwise recompute it (and rescan its inputs) per
+    use; the staged copy is computed once, carries real size statistics for
+    the optimizer and cuts the lineage, so a lost executor re-reads files
+    instead of recomputing the ledger.
+    """
+    from tallyspark.session import scratch_path
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
