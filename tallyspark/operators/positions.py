@@ -33,6 +33,19 @@ from tallyspark.operators.market import daily_close_stats
 from tallyspark.sinks.publish import stage
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition rows that are about to be exploded over the session's
+    shuffle partitions.
+
+    Adaptive execution sizes partitions by shuffled bytes, and before an
+    explode those are the few small interval rows, so it would pack all the
+    generated work into a couple of tasks; a repartition with an explicit
+    count is kept as is. Only the interval rows move.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def net_flows(enriched: DataFrame, group: str) -> DataFrame:
     """Net shares per (trade_date, group, ticker); 0 when all are null."""
     return (enriched.where(F.col(group).isNotNull())
@@ -106,7 +119,7 @@ def positions_on_dates(flows: DataFrame, keys: list[str], dates: DataFrame,
     interval is exploded over its index range at the end of the plan, so the
     key x date grid is never shuffled or sorted.
     """
-    intervals = position_intervals(flows, keys, dates)
+    intervals = spread(position_intervals(flows, keys, dates), *keys, "idx")
     if from_first_date:
         start = F.when(F.col("is_first"), F.lit(0)).otherwise(F.col("idx"))
     else:
@@ -170,8 +183,8 @@ def value_report(enriched: DataFrame, prices: DataFrame, group: str,
     Every group with a pair appears on every report date. Valuation is
     blocked over the date axis: each non-zero position interval is split at
     block boundaries, joined once per (ticker, block) to a dense array of
-    closes, turned into a contribution array, and the arrays are summed per
-    (group, block). Rows per report date appear only in the final output,
+    closes, turned into a contribution array, and the arrays are summed slot by
+    slot per (group, block) with partial aggregation. Rows per report date appear only in the final output,
     which is the report itself, so the pair x date grid is never formed.
     """
     flows = stage(pair_flows(enriched, group), f"{group}-flows")
@@ -182,6 +195,7 @@ def value_report(enriched: DataFrame, prices: DataFrame, group: str,
                  .where((F.col("cum") != 0) & (F.col("idx") < F.col("next_idx")))
                  .select(group, "ticker", F.col("idx").alias("lo"),
                          F.col("next_idx").alias("hi"), "cum"))
+    intervals = spread(intervals, group, "ticker", "lo")
     pieces = intervals.select(
         "*", F.explode(F.sequence(F.floor(F.col("lo") / block),
                                   F.floor((F.col("hi") - 1) / block))).alias("blk"))
@@ -191,10 +205,12 @@ def value_report(enriched: DataFrame, prices: DataFrame, group: str,
         (base + j >= F.col("lo")) & (base + j < F.col("hi")), F.col("cum") * c)
         .otherwise(F.lit(0.0)))
     zeros = F.array_repeat(F.lit(0.0), block)
+    # one sum per slot: a hash aggregate with map-side partial sums, so only
+    # per-(group, block) partials cross the shuffle, not every piece's array
     summed = (priced.select(group, "blk", contrib.alias("v"))
-              .groupBy(group, "blk").agg(F.collect_list("v").alias("vs"))
-              .select(group, "blk", F.aggregate(
-                  "vs", zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("v")))
+              .groupBy(group, "blk").agg(*[F.sum(F.col("v")[j]).alias(f"_s{j}")
+                                           for j in range(block)])
+              .select(group, "blk", F.array(*[f"_s{j}" for j in range(block)]).alias("v")))
     n_blocks = F.floor((n - 1) / block)
     universe = flows.select(group).distinct().select(
         group, F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks)).alias("blk"))
