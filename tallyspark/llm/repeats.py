@@ -80,7 +80,8 @@ def stretches(batch: Batch) -> np.ndarray:
         start, end = start[chosen[start] >= 0], end[chosen[start] >= 0]
         piece = chosen[start]
         out = np.zeros(len(start), STRETCH)
-        out["key"] = pieces[piece]
+        # The least hashes are all small; mixed again, they fill the range of keys evenly.
+        out["key"] = mix(pieces[piece])
         out["context"] = mix(range_hash(sums, start, end + WINDOW - 1) + (piece - start).astype(U64))
         out["start"], out["length"] = start + first, end - start
         found.append(out)
