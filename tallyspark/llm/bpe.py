@@ -152,12 +152,11 @@ def encoder(path: str):
     def encode(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(path)
         for batch in values:
-            parts = []
+            # Answers leave in slices, so few ids are held at a time.
             for start in range(0, max(1, len(batch)), SLICE_ROWS):
                 found = [own.encode(v) for v in batch[start:start + SLICE_ROWS].to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                parts.append(pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found])))
-            yield pa.concat_arrays(parts)
+                yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
     return encode
 
 

@@ -126,8 +126,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20)
     spans = cells.groupBy("curve").agg(F.min("cell").alias("first"), F.max("cell").alias("last"))
 
     # Whole cells that cover the window, moved inwards at the ends of a curve.
+    # Both sides of a cogroup need keys of one type, or equal keys go to different tasks.
     wide = F.ceil((F.col("last") - F.col("first") + 1) * curves.window).cast("int")
-    low = F.greatest("first", F.least(F.col("cell") - F.expr("wide div 2"), F.col("last") - F.col("wide")))
+    low = F.greatest("first", F.least(F.col("cell") - F.expr("wide div 2"), F.col("last") - F.col("wide"))).cast("int")
     asked = (cells.where(is_query).join(F.broadcast(spans), "curve").withColumn("wide", wide)
              .select(F.col("curve").alias("on_curve"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
                      F.explode(F.sequence(low, F.least("last", low + F.col("wide")))).alias("near")))
