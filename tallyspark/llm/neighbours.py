@@ -64,7 +64,7 @@ def fit_curves(sample: np.ndarray, neighbours: int = 20, recall: float = RECALL)
     """Principal directions for the curves, shifted by one set of axes from curve to
     curve, grid steps that hold equal shares of rows, and the window width."""
     n, dims = sample.shape
-    _, _, directions = np.linalg.svd(sample - sample.mean(0), full_matrices=True)
+    directions = np.linalg.eigh(np.cov(sample.T, bias=True).reshape(dims, dims))[1].T[::-1]
     axes = np.stack([directions[i % dims] for i in range(CURVES * AXES)], 1)
     steps = np.quantile(sample @ axes, np.arange(1, 1 << BITS) / (1 << BITS), axis=0).T
     curves = Curves(axes, steps)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from tallyspark.llm.hashing import U64
 
@@ -19,6 +20,12 @@ PACKED = pa.schema([("part", pa.int32()), ("batch", pa.int64()), ("own", pa.bool
 PACKED_DDL = "part int, batch long, own boolean, data binary"
 
 
+def key_ranges(spark: SparkSession) -> int:
+    """Ranges that keys are dealt to. A task works through several, one at a time,
+    which takes less memory and evens out what tasks get."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def packed_rows(part: list[int], batch: list[int], own: bool, data: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(part, pa.int32()), pa.array(batch, pa.int64()), pa.array([own] * len(data)), pa.array(data, pa.binary())],

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.hashing import U64, mix, powers, prefix_sums, range_hash
-from tallyspark.llm.packed import PACKED_DDL, answering, by_key_range, packed_rows, unpack
+from tallyspark.llm.packed import PACKED_DDL, answering, by_key_range, key_ranges, packed_rows, unpack
 from tallyspark.llm.texts import read_table, text_bytes
 
 # Length of a repeat, and of the piece that groups windows.
@@ -215,8 +215,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     All repeats are judged on the texts as given. Null texts count as empty, and texts
     of under 200 bytes stay whole.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = key_ranges(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, size // BATCH_BYTES)))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"), batch.alias("batch"))
