@@ -15,7 +15,7 @@ from tallyspark.llm.mixing import mixed_rows
 from tallyspark.llm.near_duplicates import keep_one_of_each
 from tallyspark.llm.personal_data import mask_personal_data
 from tallyspark.llm.quality import keep_good
-from tallyspark.llm.texts import read_table
+from tallyspark.llm.texts import limit_batches, read_table
 from tallyspark.sinks.publish import stage
 
 
@@ -26,6 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     return keep_one_of_each(docs)
 
 
@@ -41,6 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
+    limit_batches(spark)
     encoded = encode_texts(docs)
     return encoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids",
                           (decode_ids(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("restores_text"))

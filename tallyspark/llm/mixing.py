@@ -27,8 +27,8 @@ from tallyspark.llm.texts import read_table
 from tallyspark.sinks.publish import stage
 
 WORDS = r"[^\x20\x09-\x0D]++"
-BLOCK_DOCS = 1024
-SHARD_BLOCKS = 64
+# Documents in a block, about, and blocks in a shard, which one task shuffles.
+BLOCK_DOCS, SHARD_BLOCKS = 1024, 8
 
 
 @dataclass(frozen=True)
@@ -125,8 +125,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         copies = int(target // r["size"]) if r["size"] else 0
         plan.append((r["source"], i, r["size"], target, copies, round(target) - copies * r["size"],
                      -(-r["docs"] // BLOCK_DOCS)))
-    sources = spark.createDataFrame(plan, "source string, source_no int, source_size long, target double, "
-                                          "copies int, rest long, n_blocks long")
+    sources = stage(spark.createDataFrame(plan, "source string, source_no int, source_size long, target double, "
+                                                "copies int, rest long, n_blocks long"), "mix-sources")
 
     def placed(df: DataFrame) -> DataFrame:
         """With the plan of a row's source, and the row's block."""
@@ -162,8 +162,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     # All copies in the list for whole blocks; the last one only for the documents that fit.
     spared = F.col("some").isNotNull() & ~F.array_contains("some", F.col("key"))
     taken = F.when(spared, F.slice("shards", F.lit(1), F.col("dealt_copies"))).otherwise(F.col("shards"))
-    return (placed(rows).join(dealt.select("source_no", "block", F.col("copies").alias("dealt_copies"), "shards", "some"),
-                              ["source_no", "block"])
+    # Written first, its size is known: a small one is sent to all tasks, and texts stay where they are.
+    dealt = stage(dealt.select("source_no", "block", F.col("copies").alias("dealt_copies"), "shards", "some"), "mix-shards")
+    return (placed(rows).join(dealt, ["source_no", "block"])
             .select("row.*", F.struct("size", "source_size", "target", taken.alias("shards"), "key").alias("mix")))
 
 

@@ -118,7 +118,7 @@ def site_posteriors(evidence: DataFrame, site: str = "source", section: str = "l
     ``global_rate``. Nulls are a site or section of their own."""
     sums = [F.count("*").alias("n"), F.sum("evidence").alias("total"),
             F.sum(F.col("evidence") * F.col("evidence")).alias("squares")]
-    sections = evidence.groupBy(F.col(site).alias("site"), F.col(section).alias("section")).agg(*sums)
+    sections = stage(evidence.groupBy(F.col(site).alias("site"), F.col(section).alias("section")).agg(*sums), "section-sums")
     sites = sections.groupBy("site").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
     overall = sites.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
     strength = pull(sites, repr(overall))
@@ -127,7 +127,7 @@ def site_posteriors(evidence: DataFrame, site: str = "source", section: str = "l
     sections = sections.join(sites, sections["site"].eqNullSafe(sites["own"])).drop("own")
     strength = pull(sections, "site_mean")
     rate = (F.col("total") + strength * F.col("site_rate")) / (F.col("n") + strength)
-    return sections.select("site", "section", "site_rate", rate.alias("section_rate"), F.lit(overall).alias("global_rate"))
+    return stage(sections.select("site", "section", "site_rate", rate.alias("section_rate"), F.lit(overall).alias("global_rate")), "posteriors")
 
 
 def log_odds(p: Column, least: float) -> Column:

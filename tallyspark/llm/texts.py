@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Texts turned into Python objects at a time, within an Arrow batch.
-SLICE_ROWS = 256
+# Rows that Spark sends to Python at a time, and texts turned into Python objects of these.
+BATCH_ROWS, SLICE_ROWS = 1000, 256
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send fewer rows to Python at a time from now on: Spark's 10,000 suit numbers,
+    but as many long texts fill an executor. A smaller setting stays."""
+    if int(spark.conf.get(BATCH_SETTING)) > BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of ``data_dir``, in a session that is set up for texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
