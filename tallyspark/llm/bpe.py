@@ -16,6 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from tallyspark.llm.texts import SLICE_ROWS, read_table, text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CERTAIN = re.compile(rb"(?<=[\x21-\x7e])(?=[ \n])")
 # Bytes that decide about a cut, mean chunk length, bytes of chunks kept by a task.
-WINDOW, CHUNK_BYTES, KEPT_BYTES = 8, 2048, 32 << 20
+WINDOW, CHUNK_BYTES, KEPT_BYTES = 8, 2048, 16 << 20
 
 
 def byte_symbols() -> dict[str, int]:
@@ -58,8 +59,18 @@ def last_boundary(data: bytes, start: int) -> int:
             return max(end, start)
 
 
-class Codec:
-    """Encodes and decodes with the vocabulary file of the ``tokenizers`` library.
+def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the pieces, and of special tokens, in a file of the ``tokenizers`` library."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    symbols = byte_symbols()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    return {bytes(symbols[c] for c in token): rank
+            for token, rank in spec["model"]["vocab"].items() if token not in special}, special
+
+
+class Encoder:
+    """Encodes with the vocabulary file of the ``tokenizers`` library.
 
     The merges run in ``tiktoken``, which is several times faster on words it has
     not met. Both libraries must class characters alike for that, so each new
@@ -71,21 +82,12 @@ class Codec:
         import tiktoken
         from tokenizers import Tokenizer
 
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        symbols = byte_symbols()
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(symbols[c] for c in token): rank
-                 for token, rank in spec["model"]["vocab"].items() if token not in special}
+        ranks, special = read_vocabulary(path)
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = set(special)
         self.plain = Tokenizer.from_file(path)
         self.plain.no_truncation()
         self.plain.no_padding()
-        pieces = {rank: token for token, rank in ranks.items()} | {i: t.encode() for t, i in special.items()}
-        pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
-        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
-        self.ends = np.cumsum([0, *map(len, pieces)])
         self.alike: dict[str, bool] = {}
         self.chunks: dict[bytes, tuple] = {}
         self.kept = 0
@@ -130,27 +132,34 @@ class Codec:
         parts.append(self.ids(open_.decode()))
         return np.concatenate(parts).astype(np.int32)
 
+
+class Decoder:
+    """Turns ids back into text with a table of all pieces."""
+
+    def __init__(self, path: str):
+        ranks, special = read_vocabulary(path)
+        by_id = {rank: token for token, rank in ranks.items()} | {i: t.encode() for t, i in special.items()}
+        pieces = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.ends = np.cumsum([0, *map(len, pieces)])
+
     def decode(self, ids: np.ndarray) -> str:
         starts, sizes = self.ends[ids], self.ends[ids + 1] - self.ends[ids]
         before = np.cumsum(sizes) - sizes
         return self.bytes[np.repeat(starts - before, sizes) + np.arange(sizes.sum())].tobytes().decode(errors="replace")
 
 
-_codecs: dict[str, Codec] = {}
-
-
-def codec(path: str) -> Codec:
-    """The codec of a vocabulary file, loaded once in each Python process."""
-    if path not in _codecs:
-        _codecs[path] = Codec(path)
-    return _codecs[path]
+@cache
+def shared(kind: type, path: str):
+    """The encoder or decoder of a vocabulary file, loaded once in each Python process."""
+    return kind(path)
 
 
 def encoder(path: str):
     """Column function from UTF-8 bytes to token ids."""
     @F.arrow_udf("array<int>")
     def encode(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(path)
+        own = shared(Encoder, path)
         for batch in values:
             # Answers leave in slices, so few ids are held at a time.
             for start in range(0, max(1, len(batch)), SLICE_ROWS):
@@ -164,7 +173,7 @@ def decoder(path: str):
     """Column function from token ids to text."""
     @F.arrow_udf("string")
     def decode(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(path)
+        own = shared(Decoder, path)
         for batch in values:
             yield pa.array([own.decode(ids.values.to_numpy()) for ids in batch], pa.string())
     return decode
