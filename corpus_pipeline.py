@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.bpe import decode_ids, encode_texts
+from tallyspark.llm.bpe import encode_and_decode
 from tallyspark.llm.mixing import mixed_rows
 from tallyspark.llm.near_duplicates import keep_one_of_each
 from tallyspark.llm.personal_data import mask_personal_data
@@ -43,9 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
     limit_batches(spark)
-    encoded = encode_texts(docs)
-    return encoded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids",
-                          (decode_ids(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("restores_text"))
+    return encode_and_decode(docs).select(
+        "doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restores_text"))
 
 
 STAGES = [

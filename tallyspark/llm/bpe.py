@@ -155,20 +155,39 @@ def shared(kind: type, path: str):
     return kind(path)
 
 
+def id_lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+
+
+def text_slices(values: Iterator[pa.Array]) -> Iterator[list[bytes]]:
+    """Answers leave slice by slice, so few ids are held at a time."""
+    for batch in values:
+        for start in range(0, max(1, len(batch)), SLICE_ROWS):
+            yield batch[start:start + SLICE_ROWS].to_pylist()
+
+
 def encoder(path: str):
     """Column function from UTF-8 bytes to token ids."""
     @F.arrow_udf("array<int>")
     def encode(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared(Encoder, path)
-        for batch in values:
-            # Answers leave in slices, so few ids are held at a time.
-            for start in range(0, max(1, len(batch)), SLICE_ROWS):
-                found = [own.encode(v) for v in batch[start:start + SLICE_ROWS].to_pylist()]
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+        for texts in text_slices(values):
+            yield id_lists([own.encode(text) for text in texts])
     return encode
 
 
+def recoder(path: str):
+    """Column function from UTF-8 bytes to token ids and the text that these stand for."""
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def recode(values: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        there, back = shared(Encoder, path), shared(Decoder, path)
+        for texts in text_slices(values):
+            ids = [there.encode(text) for text in texts]
+            yield pa.StructArray.from_arrays([id_lists(ids), pa.array(map(back.decode, ids), pa.string())], ["ids", "decoded"])
+    return recode
+
+
 def decoder(path: str):
     """Column function from token ids to text."""
     @F.arrow_udf("string")
@@ -190,6 +209,13 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return docs.withColumn("ids", encoder(vocabulary or default_vocabulary())(text_bytes()))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Add ``ids`` as ``encode_texts`` does, and ``decoded``, the text they stand for.
+    One process does both, so a task loads the vocabulary once."""
+    both = docs.withColumn("_recoded", recoder(vocabulary or default_vocabulary())(text_bytes()))
+    return both.withColumns({"ids": F.col("_recoded.ids"), "decoded": F.col("_recoded.decoded")}).drop("_recoded")
+
+
 def decode_ids(ids: Column, vocabulary: str | None = None) -> Column:
     """The text that token ids stand for."""
     return decoder(vocabulary or default_vocabulary())(ids)
@@ -201,8 +227,7 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    encoded = encode_texts(docs).select("doc_id", "ids")
-    return encoded.select(
+    return encode_and_decode(docs).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids")), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
