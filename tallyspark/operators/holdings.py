@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from tallyspark.operators.positions import (
     date_slots, positions_on_dates, running_positions,
 )
 
-# The IRR solver runs in Python workers, which need not have this package.
+# The IRR solver and the average-cost walk run in Python workers, which need not have this package.
 ship_by_value(sys.modules[__name__])
 
 
@@ -172,50 +173,44 @@ def realized_gains_average_cost(ledger: DataFrame) -> DataFrame:
     """Realised gain, shares and cost basis per (account, ticker) by the
     average-cost method.
 
-    The sequential rule is rewritten as prefix sums so it runs as streaming
-    windows (spillable) instead of a per-pair loop: between resets (a row
-    leaving the position at or below zero) the cost basis before a row is
-    exp(L_i) * sum_j b_j exp(-L_j), where b_j is the cost a buy adds and L is
-    the running log of the factors by which sells shrink the position.
+    The rule is sequential, so rows of a pair are sorted into one partition and
+    streamed through Python with nothing but shares, cost and gain carried along.
     """
     rows = (ledger.where(F.col("account").isNotNull() & F.col("ticker").isNotNull()
                          & F.col("quantity").isNotNull() & (F.col("quantity") != 0))
             .select("account", "ticker", "trade_time", "entry_id", "quantity",
-                    F.coalesce("price", F.lit(0.0)).alias("px"),
+                    F.coalesce("price", F.lit(0.0)).alias("price"),
                     F.coalesce("commission", F.lit(0.0)).alias("fee")))
     keys = ["account", "ticker"]
-    order = Window.partitionBy(*keys).orderBy("trade_time", "entry_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    q = F.col("quantity")
-    rows = rows.withColumn("h0", F.coalesce(F.sum(q).over(before), F.lit(0.0))) \
-        .withColumn("h1", F.col("h0") + q)
-    rows = rows.withColumn(
-        "seg", F.coalesce(F.sum(F.when(F.col("h1") <= 0, 1).otherwise(0)).over(before), F.lit(0)))
-    shrink = (q < 0) & (F.col("h0") > 0) & (F.col("h1") > 0)
-    rows = rows.withColumn("lam", F.when(shrink, F.log(F.col("h1") / F.col("h0"))).otherwise(0.0))
-    rows = rows.withColumn("b", F.when((q > 0) & (F.col("h1") > 0),
-                                       q * F.col("px") + F.col("fee")).otherwise(0.0))
-    seg_order = Window.partitionBy(*keys, "seg").orderBy("trade_time", "entry_id")
-    seg_before = seg_order.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("L", F.coalesce(F.sum("lam").over(seg_before), F.lit(0.0)))
-    rows = rows.withColumn("acc", F.coalesce(
-        F.sum(F.col("b") * F.exp(-F.col("L"))).over(seg_before), F.lit(0.0)))
-    c0 = F.when(F.col("h0") > 0, F.exp(F.col("L")) * F.col("acc")).otherwise(F.lit(0.0))
-    rows = rows.withColumn("c0", c0)
-    s = -q
-    covered = F.least(s, F.greatest(F.col("h0"), F.lit(0.0)))
-    removed = F.when(F.col("h0") > 0, F.col("c0") * covered / F.col("h0")).otherwise(0.0)
-    realized = F.when(q < 0, s * F.col("px") - F.col("fee") - removed).otherwise(0.0)
-    c1 = (F.when(F.col("h1") <= 0, F.lit(0.0))
-          .when(q > 0, F.col("c0") + F.col("b"))
-          .otherwise(F.col("c0") - removed))
-    rows = rows.withColumn("realized", realized).withColumn("c1", c1)
-    last = F.max(F.struct("trade_time", "entry_id", "h1", "c1"))
-    return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trades"), last.alias("_last"),
-        F.sum("realized").alias("realized_gain")).select(
-        "account", "ticker", "trades", F.col("_last.h1").alias("shares"),
-        F.col("_last.c1").alias("cost_basis"), "realized_gain")
+    return (rows.repartition(*keys).sortWithinPartitions(*keys, "trade_time", "entry_id")
+            .select(*keys, "quantity", "price", "fee")
+            .mapInPandas(average_cost, "account string, ticker string, trades long, shares double, "
+                                       "cost_basis double, realized_gain double"))
+
+
+def average_cost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Walk through sorted trades; a pair's result leaves once its last row is seen."""
+    columns = ["account", "ticker", "trades", "shares", "cost_basis", "realized_gain"]
+    pair, trades, shares, cost, gain = None, 0, 0.0, 0.0, 0.0
+    for batch in batches:
+        done = []
+        for account, ticker, quantity, price, fee in batch.itertuples(index=False, name=None):
+            if pair != (account, ticker):
+                if pair:
+                    done.append((*pair, trades, shares, cost, gain))
+                pair, trades, shares, cost, gain = (account, ticker), 0, 0.0, 0.0, 0.0
+            if quantity > 0:
+                cost += quantity * price + fee
+            else:
+                removed = cost * min(-quantity, shares) / shares if shares > 0 else 0.0
+                gain += -quantity * price - fee - removed
+                cost -= removed
+            trades, shares = trades + 1, shares + quantity
+            if shares <= 0:
+                cost = 0.0
+        yield pd.DataFrame(done, columns=columns)
+    if pair:
+        yield pd.DataFrame([(*pair, trades, shares, cost, gain)], columns=columns)
 
 
 # Search range and accuracy of the money-weighted return.

@@ -308,9 +308,10 @@ def resample_daily_bars(pmaster: DataFrame, interval: str = "1wk") -> DataFrame:
 
 
 def fill_price_gaps(pmaster: DataFrame) -> DataFrame:
-    """Every weekday of each ticker's priced span, carrying the last close.
+    """Every weekday of each ticker's priced span, carrying the last close, also
+    one from a weekend.
 
-    The weekday calendar of a ticker is generated from its first and last
+    The calendar of a ticker is generated from its first and last
     priced date (bounded by the calendar, not by the data volume), joined to
     the daily closes and filled with ``last(ignorenulls)`` over a window
     partitioned by ticker.
@@ -318,12 +319,11 @@ def fill_price_gaps(pmaster: DataFrame) -> DataFrame:
     closes = daily_closes(pmaster)
     spans = closes.groupBy("ticker").agg(F.min("bar_date").alias("_first"),
                                          F.max("bar_date").alias("_last"))
-    days = (spans.select("ticker", F.explode(F.sequence("_first", "_last")).alias("bar_date"))
-            .where(F.dayofweek("bar_date").between(2, 6)))
+    days = spans.select("ticker", F.explode(F.sequence("_first", "_last")).alias("bar_date"))
     joined = days.join(closes, ["ticker", "bar_date"], "left")
     w = (Window.partitionBy("ticker").orderBy("bar_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select(
         "ticker", "bar_date",
         F.last("close", ignorenulls=True).over(w).alias("close"),
-        F.col("close").isNull().alias("filled"))
+        F.col("close").isNull().alias("filled")).where(F.dayofweek("bar_date").between(2, 6))

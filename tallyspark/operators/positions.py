@@ -70,7 +70,7 @@ def date_slots(dates: DataFrame) -> DataFrame:
     the calendar and safe to broadcast.
     """
     return dates.select(
-        F.explode(F.sequence(F.element_at("d", 1), F.element_at("d", -1))).alias("day"),
+        F.explode(F.sequence(F.try_element_at("d", F.lit(1)), F.try_element_at("d", F.lit(-1)))).alias("day"),
         "d").select("day", F.size(F.filter("d", lambda x: x < F.col("day"))).alias("idx"))
 
 
@@ -95,7 +95,7 @@ def position_intervals(flows: DataFrame, keys: list[str], dates: DataFrame) -> D
     """
     n_dates = F.size(dates.select("d").scalar())
     slots = F.broadcast(date_slots(dates))
-    first_day = dates.select(F.element_at("d", 1)).scalar()
+    first_day = dates.select(F.try_element_at("d", F.lit(1))).scalar()
     indexed = (flows.withColumn("day", F.greatest(F.col("trade_date"), first_day))
                .join(slots, "day", "left")
                .withColumn("idx", F.coalesce(F.col("idx"), n_dates))

@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over very large tables.
 
-Each uses a mergeable sketch, so it runs as a partial aggregate per task and
+Quantiles use a mergeable sketch, so they run as a partial aggregate per task and
 a merge per group, with memory per group independent of the group's size.
 """
 
@@ -9,31 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (HLL++).
-DISTINCT_RSD = 0.02
-# Groups whose sketch estimate is at most this are recounted exactly; the
-# margin keeps groups with true counts up to 100 in the exact path.
-EXACT_DISTINCT_LIMIT = 150
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_holders(trades: DataFrame) -> DataFrame:
-    """Distinct accounts per ticker: HLL++ estimate, exact for small groups.
-
-    Small groups are recounted from the distinct (ticker, account) pairs of
-    those tickers only, whose size is bounded by the limit per ticker.
-    """
-    rows = trades.where(F.col("ticker").isNotNull()).select("ticker", "account")
-    est = rows.groupBy("ticker").agg(
-        F.approx_count_distinct("account", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") <= EXACT_DISTINCT_LIMIT).select("ticker")
-    exact = (rows.where(F.col("account").isNotNull()).join(small, "ticker", "left_semi")
-             .groupBy("ticker").agg(F.countDistinct("account").alias("_exact")))
-    return (est.join(exact, "ticker", "left")
-            .select("ticker", F.when(F.col("_est") <= EXACT_DISTINCT_LIMIT,
-                                     F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_est")).cast("bigint").alias("holders")))
+    """Distinct accounts per ticker. Pairs are made distinct before they are counted,
+    so each task combines its own rows first and the counts are exact at any size."""
+    rows = trades.where(F.col("ticker").isNotNull()).select("ticker", "account").distinct()
+    return rows.groupBy("ticker").agg(F.count("account").alias("holders"))
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, quantiles: dict[str, float]) -> DataFrame:

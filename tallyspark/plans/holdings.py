@@ -113,5 +113,9 @@ def report_restatement(spark: SparkSession, data_dir: str,
         .withColumnRenamed("market_value", "old_value")
     new = account_values(i).withColumnRenamed("market_value", "new_value")
     both = old.join(new, ["report_date", "account"], "full")
-    return both.where(~F.col("old_value").eqNullSafe(F.col("new_value"))) \
+    # Sums of the same numbers in another order differ in their last bits.
+    old_value, new_value = F.col("old_value"), F.col("new_value")
+    noise = 1e-9 * F.greatest(F.abs(old_value), F.abs(new_value), F.lit(1.0))
+    same = old_value.eqNullSafe(new_value) | F.coalesce(F.abs(old_value - new_value) <= noise, F.lit(False))
+    return both.where(~same) \
         .select("report_date", "account", "old_value", "new_value")

@@ -81,11 +81,16 @@ def discover_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both masters (each published atomically) and summarise them."""
+    """Rebuild both masters and summarise them. They are two folders of one version,
+    committed last, so readers see both new masters or both old ones."""
     i = Inputs(spark, data_dir)
-    pm = pub.publish_and_read(i.price_master, i.out("price_master"))
-    dm = pub.publish_and_read(i.dividend_master, i.out("dividend_master"))
-    return market.master_summary(pm, dm)
+    version = f"{i.out('market_data')}/{pub.new_version_name()}"
+    masters = {"price_master": i.price_master, "dividend_master": i.dividend_master}
+    for name, master in masters.items():
+        master.write.parquet(f"{version}/{name}")
+    pub.write_text(spark, f"{version}/_SUCCESS", "")
+    return market.master_summary(*[spark.read.schema(master.schema).parquet(f"{version}/{name}")
+                                   for name, master in masters.items()])
 
 
 def first_bar_dates(spark: SparkSession, data_dir: str) -> DataFrame:

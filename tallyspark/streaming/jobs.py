@@ -40,11 +40,11 @@ KEY_BUCKETS = 16
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The files of table ``name`` under ``data_dir`` as a stream."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A pattern in the path finds single files and folders of part files alike.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
