@@ -27,7 +27,9 @@ SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,score:double>"
 class Kind:
     """One kind of personal data: ``needs`` is a cheap test that texts without
     any match fail, ``context`` the words that make a match likelier, ``score``
-    the confidence without them, and ``least`` what a span must reach."""
+    the confidence without them, and ``least`` what a span must reach. With
+    ``ahead``, group 1 of the pattern looks ahead to the span and only its first
+    character is consumed: a run that fails the check can't hide a span inside it."""
 
     name: str
     pattern: str
@@ -35,6 +37,7 @@ class Kind:
     context: str
     score: float
     least: float = 0.0
+    ahead: bool = False
 
 
 EMAIL = Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -45,8 +48,16 @@ CARD = Kind("card", r"[0-9](?:[\x20-]?+[0-9])++",
             "", r"card|visa|credit|karte|carte|tarjeta", 0.7)
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
              "+", r"phone|tel|call|mobile|fax|anruf", 0.7)
-IBAN = Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-            "", r"iban|account|bank|konto|compte|cuenta", 0.8)
+# Characters of an account number, by the country codes that it may start with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?=((?:%s)(?![A-Za-z0-9])))[A-Z]" % "|".join(
+                r"(?:%s)[0-9]{2}(?:\x20?+[A-Z0-9]){%d}" % (codes.replace(" ", "|"), n - 4) for n, codes in IBAN_LENGTHS.items()),
+            "", r"iban|account|bank|konto|compte|cuenta", 0.8, ahead=True)
 SSN = Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
            "-", r"ssn|social security", 0.3, 0.5)
 # Kinds in the order that spans are listed in.
@@ -88,14 +99,18 @@ def spans_of(kind: Kind, text: Column) -> Column:
     the same matches, so the lengths of pieces and matches add up to positions.
     """
     pieces = F.split(text, kind.pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead)))
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["piece"])
         value = pair["value"]
         end = start + F.length(value)
-        return F.struct(end.alias("at"), F.when(
-            value.isNotNull() & confirmed(kind, value),
+        holds = value.isNotNull() & confirmed(kind, value)
+        if kind.ahead:
+            last = F.get(state["spans"], F.size(state["spans"]) - 1)["end"]
+            holds = (start >= F.coalesce(last, F.lit(0))) & holds
+        return F.struct((start + 1 if kind.ahead else end).alias("at"), F.when(
+            holds,
             F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), value.alias("value")))),
         ).otherwise(state["spans"]).alias("spans"))
 

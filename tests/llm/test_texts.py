@@ -129,6 +129,18 @@ def test_personal_data(spark, empty):
     assert mask_personal_data(empty).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers in made-up sentences; the second is cut short on purpose.
+    gb, de, no = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    texts = {f"{gb} Thanks": [gb], f"{gb} EUR 50": [gb], f"Pay {gb} {de} 7 or {no} A": [gb, de, no],
+             f"GB82 WEST 1234 5698 76 {de} OK": [de], f"{gb}EUR": [], f"{gb[:-1]}3 Thanks": []}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["spans"] if s["kind"] == "iban"]
+             for r in find_personal_data(docs).collect()}
+    assert found == texts
+    assert {r["text"] for r in mask_personal_data(docs.where("doc_id < 2")).collect()} == {"<iban> Thanks", "<iban> EUR 50"}
+
+
 def test_mixture_meets_targets_and_repeats_itself(docs, empty):
     rows = mix_sources(docs).select("doc_id", "source", "mix.*").collect()
     again = mix_sources(docs.repartition(5)).select("doc_id", "source", "mix.*").collect()
