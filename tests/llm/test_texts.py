@@ -66,7 +66,16 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates(empty).count() == 0
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {w[0] for w in want if w[0] is None or w[0] == w[2]}
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(names.values())
+
+
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    a, b, c = "a b c d e f", "g h i j k l", "m n o p q r"
+    rows = [(1, a), (1, a), (1, b), (2, b), (2, c), (None, c), (None, "s t"), (None, "s t"), (3, None), (3, None), (3, ""), (4, a)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    want = [(1, a), (1, b), (2, c), (None, "s t"), (3, None), (3, "")]
+    for table in (docs, docs.union(docs).repartition(3)):
+        assert sorted(map(tuple, keep_one_of_each(table).collect()), key=str) == sorted(want, key=str)
 
 
 def test_repeats_match_every_window(docs, empty):
