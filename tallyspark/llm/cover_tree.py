@@ -60,13 +60,16 @@ def build(points: np.ndarray, rows: np.ndarray) -> Node:
 
 
 class Search:
-    """Best ``k`` candidates for each query. ``ids`` of candidates ascend, so that of
-    equal scores the earlier column wins."""
+    """Best ``k`` candidates of different ids for each query. ``ids`` of candidates
+    ascend, so that of equal scores the earlier column wins."""
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int):
         self.queries, self.query_ids, self.points, self.ids = queries, query_ids, points, ids
         self.scores = np.full((len(queries), k), -np.inf)
         self.columns = np.full((len(queries), k), len(ids))
+        # Number of each candidate's id, and one for places that are still free.
+        self.names = np.append(np.unique(ids, return_inverse=True)[1], -1)
+        self.repeated = self.names.max() + 1 < len(ids)
 
     def compare(self, asked: np.ndarray, rows: np.ndarray) -> None:
         k = self.scores.shape[1]
@@ -74,6 +77,13 @@ class Search:
         new[self.query_ids[asked, None] == self.ids[rows]] = -np.inf
         scores = np.hstack([self.scores[asked], new])
         columns = np.hstack([self.columns[asked], np.broadcast_to(rows, new.shape)])
+        if self.repeated:
+            names = self.names[columns]
+            order = np.lexsort((columns, -scores, names))
+            names = np.take_along_axis(names, order, 1)
+            again = np.zeros(names.shape, bool)
+            again[:, 1:] = names[:, 1:] == names[:, :-1]
+            scores[np.nonzero(again)[0], order[again]] = -np.inf
         order = np.lexsort((columns, -scores))[:, :k]
         self.scores[asked] = np.take_along_axis(scores, order, 1)
         self.columns[asked] = np.take_along_axis(columns, order, 1)
@@ -106,7 +116,8 @@ def largest_products(vectors: DataFrame, is_query: str, k: int = 10) -> DataFram
 
     Rows are dealt by hash to groups with a tree each, and every group of queries
     meets every group of candidates; the best of all groups are merged. Only vectors
-    of equal length are compared. With fewer than ``k`` others, all are returned.
+    of equal length are compared. Rows that repeat an id count once, with the best
+    score. With fewer than ``k`` others, all are returned.
     Exact for whole numbers as long as products stay below 2**53.
     """
     rows = vectors.count()

@@ -83,10 +83,14 @@ def fit_curves(sample: np.ndarray, neighbours: int = 20, recall: float = RECALL)
 
 def rank_found(found: DataFrame, neighbours: int) -> DataFrame:
     """Merge what queries found in several places (``query_id``, ``found``: arrays of
-    score and vec_id) and number the best, ties by the smaller id."""
+    score and vec_id) and number the best, ties by the smaller id. An id counts once,
+    with its best score."""
     merged = F.array_distinct(F.flatten(F.collect_list("found")))
-    order = F.array_sort(F.transform(merged, lambda x: F.struct((-x["score"]).alias("s"), x["vec_id"].alias("vec_id"))))
-    best = found.groupBy("query_id").agg(F.slice(order, 1, neighbours).alias("best"))
+    by_id = F.array_sort(F.transform(merged, lambda x: F.struct(x["vec_id"].alias("vec_id"), (-x["score"]).alias("s"))))
+    met = found.groupBy("query_id").agg(by_id.alias("met"))
+    once = F.filter("met", lambda x, i: (i == 0) | (F.get("met", i - 1)["vec_id"] != x["vec_id"]))
+    order = F.array_sort(F.transform(once, lambda x: F.struct(x["s"].alias("s"), x["vec_id"].alias("vec_id"))))
+    best = met.select("query_id", F.slice(order, 1, neighbours).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("p", "b")).select(
         "query_id", (F.col("p") + 1).alias("rank"), "b.vec_id", (-F.col("b.s")).alias("score"))
 
@@ -139,6 +143,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20)
         ids, own = np.array(candidates["vec_id"]), np.array(queries["query_id"])
         order = np.argsort(ids, kind="stable")
         ids, points, asked = ids[order], matrix(candidates["vector"])[order], matrix(queries["query"])
+        first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
         out = []
         for start in range(0, len(own), 256):
             scores = asked[start:start + 256] @ points.T
@@ -146,11 +151,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20)
             for query, vector, line in zip(own[start:start + 256], asked[start:start + 256], scores):
                 # All that tie with the last place or nearly do; then scores that don't
                 # depend on which other rows stood in the matrix.
-                least = np.partition(line, -neighbours)[-neighbours] if len(line) > neighbours else -np.inf
+                each = line if len(first) == len(ids) else np.maximum.reduceat(line, first)
+                least = np.partition(each, -neighbours)[-neighbours] if len(each) > neighbours else -np.inf
                 best = np.flatnonzero((line >= least - 1e-9 * abs(least)) & (line > -np.inf) if least > -np.inf
                                       else line > -np.inf)
                 exact = (points[best] * vector).sum(1)
-                order = np.argsort(-exact, kind="stable")[:neighbours]
+                order = np.argsort(-exact, kind="stable")
+                if len(first) < len(ids):
+                    order = order[np.sort(np.unique(ids[best[order]], return_index=True)[1])]
+                order = order[:neighbours]
                 out.append({"query_id": query, "found": [
                     {"score": s, "vec_id": i} for s, i in zip(exact[order], ids[best[order]])]})
         return pa.Table.from_pylist(out, found)

@@ -36,6 +36,23 @@ def test_searches(spark, monkeypatch):
     assert largest_products(usable.where("vec_id < 3"), "vec_id = 0", 5).count() == 2
 
 
+def test_repeated_rows_take_one_place(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    vectors = np.round(np.random.default_rng(2).normal(0, 9, (300, 8)))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    once = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    # Every row three times, and an id that also has another vector.
+    often = spark.createDataFrame(rows * 3 + [(7, (vectors[7] / 2).tolist())], once.schema)
+    for search in (largest_products, nearest_neighbours):
+        for r in search(often, "vec_id % 10 = 0", 5).groupBy("query_id").agg({"vec_id": "collect_set"}).collect():
+            assert len(r[1]) == 5
+    want = {i: best(np.arange(300), vectors, i, 5) for i in range(0, 300, 10)}
+    found = {}
+    for r in largest_products(spark.createDataFrame(rows * 3, once.schema), "vec_id % 10 = 0", 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert found == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(6, 30)]
