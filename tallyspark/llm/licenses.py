@@ -27,8 +27,55 @@ MARKUP = re.compile(r"\[\[|\]\]|\{\{\w+:\d+-\d+\}\}|[^\[\]{}]+")
 # Plain names of licence families; each place where one stands is counted.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices and opening clauses of public licences, by SPDX-like label.
+BSD_START = ("redistribution and use in source and binary forms with or without modification are permitted provided "
+             "that the following conditions are met [[1]] redistributions of source code must retain the above copyright "
+             "notice this list of conditions and the following disclaimer [[2]] redistributions in binary form must "
+             "reproduce the above copyright notice this list of conditions and the following disclaimer in the "
+             "documentation and or other materials provided with the distribution ")
+BSD_END = ("this software is provided by {{holder:1-12}} as is and any express or implied warranties including but not "
+           "limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no "
+           "event shall {{holder:1-12}} be liable for any direct indirect incidental special exemplary or consequential "
+           "damages including but not limited to procurement of substitute goods or services loss of use data or profits "
+           "or business interruption however caused and on any theory of liability whether in contract strict liability "
+           "or tort including negligence or otherwise arising in any way out of the use of this software even if advised "
+           "of the possibility of such damage")
+
+
+def spelled_out(*terms: str) -> tuple[str, ...]:
+    """Creative Commons notices with the name in full, for versions x.0 and x.5."""
+    return tuple(f"licensed under [[a]] [[the]] creative commons attribution {term} {{{{version:1-1}}}} {minor}"
+                 for term in terms for minor in (0, 5))
+
+
+# Notices, opening clauses and whole texts of public licences, by SPDX-like label.
+# A changed text still has its opening clause, but not the label of the whole text.
 NOTICES = {
+    "mit-whole": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                 "associated documentation files the software to deal in the software without restriction including "
+                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+                 "copies of the software and to permit persons to whom the software is furnished to do so subject to "
+                 "the following conditions the above copyright notice and this permission notice [[including the next "
+                 "paragraph]] shall be included in all copies or substantial portions of the software the software is "
+                 "provided as is without warranty of any kind express or implied including but not limited to the "
+                 "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+                 "the authors or copyright holders be liable for any claim damages or other liability whether in an "
+                 "action of contract tort or otherwise arising from out of or in connection with the software or the "
+                 "use or other dealings in the software",
+    "bsd-2-clause": BSD_START + BSD_END,
+    "bsd-3-clause": BSD_START + "[[3]] neither the name of {{holder:1-12}} nor the names of its contributors may be used "
+                    "to endorse or promote products derived from this software without specific prior written "
+                    "permission " + BSD_END,
+    "isc-whole": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                 "hereby granted provided that the above copyright notice and this permission notice appear in all "
+                 "copies the software is provided as is and the author disclaims all warranties with regard to this "
+                 "software including all implied warranties of merchantability and fitness in no event shall the author "
+                 "be liable for any special direct indirect or consequential damages or any damages whatsoever resulting "
+                 "from loss of use data or profits whether in an action of contract negligence or other tortious action "
+                 "arising out of or in connection with the use or performance of this software",
+    "lgpl-2.0": "library general public license [[as published by the free software foundation either]] version 2",
+    "lgpl-2.1": "lesser general public license [[as published by the free software foundation either]] version 2 1",
+    "lgpl-3.0": "lesser general public license [[as published by the free software foundation either]] version 3",
+    "agpl-3.0": "affero general public license [[as published by the free software foundation either]] version 3",
     "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of "
                 "{{work:1-12}} to deal in {{work:1-4}} without restriction [[including without "
                 "limitation the rights to use copy modify merge publish distribute sublicense "
@@ -39,8 +86,12 @@ NOTICES = {
                "either]] version 2",
     "gpl-3.0": "[[gnu]] general public license [[as published by the free software foundation "
                "either]] version 3",
-    "cc-by": "licensed under [[a]] [[creative commons]] cc by [[sa]] {{version:1-1}} 0",
-    "cc-by-nc": "licensed under [[a]] [[creative commons]] cc by nc [[sa]] [[nd]] {{version:1-1}} 0",
+    "cc-by": ("licensed under [[a]] [[creative commons]] cc by [[sa]] {{version:1-1}} 0",
+              *spelled_out("[[sharealike]]", "share alike")),
+    "cc-by-nc": ("licensed under [[a]] [[creative commons]] cc by nc [[sa]] [[nd]] {{version:1-1}} 0",
+                 *spelled_out(*(f"{nc} [[sharealike]] [[share alike]] [[noderivatives]] [[noderivs]] [[no derivatives]]"
+                                for nc in ("noncommercial", "non commercial")))),
+    "cc-by-nd": spelled_out("noderivatives", "noderivs", "no derivatives"),
     "bsd": "redistribution and use in source and binary forms with or without modification are "
            "permitted provided that the following conditions are met",
     "isc": "permission to use copy modify and or distribute this software for any purpose with "
@@ -84,15 +135,19 @@ class Automaton:
 
     def accepts(self, words: list[bytes], start: int) -> bool:
         """Whether the template stands at word ``start``."""
+        return self.end(words, start) is not None
+
+    def end(self, words: list[bytes], start: int) -> int | None:
+        """The word behind the template if it stands at word ``start``."""
         final, states = len(self.steps) - 1, self.reach({0})
         while final not in states:
             if start == len(words) or not states:
-                return False
+                return None
             word = words[start]
             states = self.reach({self.steps[s][word] for s in states if word in self.steps[s]}
                                 | {s + 1 for s in states & self.anything})
             start += 1
-        return True
+        return start
 
 
 def compile_template(label: str, markup: str) -> Automaton:
@@ -125,10 +180,13 @@ def compile_template(label: str, markup: str) -> Automaton:
     return made
 
 
-def scanner(phrases: dict[str, str], templates: dict[str, str]):
-    """A function from a text's bytes to its licence findings."""
+def scanner(phrases: dict[str, str], templates: dict[str, str | tuple[str, ...]]):
+    """A function from a text's bytes to its licence findings. A template that stands
+    inside another's match, behind its first word, doesn't count: the name of the
+    Lesser GPL holds that of the GPL."""
     compiled = [(compile_template(label, phrase), True) for phrase, label in phrases.items()]
-    compiled += [(compile_template(label, markup), False) for label, markup in templates.items()]
+    compiled += [(compile_template(label, markup), False) for label, markups in templates.items()
+                 for markup in ([markups] if isinstance(markups, str) else markups)]
     by_word: dict[bytes, list] = {}
     for automaton, is_phrase in compiled:
         for word in automaton.first_words():
@@ -137,24 +195,28 @@ def scanner(phrases: dict[str, str], templates: dict[str, str]):
 
     def scan(text: bytes) -> tuple:
         words = WORD.findall(text.lower())
-        places, names, labels, most = [], set(), set(), 0
+        places, names, labels, most, covered = [], set(), set(), 0, 0
         if not anchors.isdisjoint(words):
             for at, word in enumerate(words):
                 if word in anchors:
+                    before = covered
                     for automaton, is_phrase in by_word[word]:
-                        if automaton.accepts(words, at):
+                        end = automaton.end(words, at)
+                        if end is not None and (is_phrase or end > before):
                             labels.add(automaton.label)
                             most = max(most, automaton.mandatory)
                             if is_phrase:
                                 places.append(at)
                                 names.add(automaton.label)
+                            else:
+                                covered = max(covered, end)
         return (len(words), len(places), min(places, default=None), max(places, default=None),
                 ",".join(sorted(names)), ",".join(sorted(labels)), 1 - 0.5 ** (most / 2))
     return scan
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
-                  templates: dict[str, str] | None = None) -> DataFrame:
+                  templates: dict[str, str | tuple[str, ...]] | None = None) -> DataFrame:
     """Add a ``licenses`` struct to every row of ``docs`` (column ``text``).
 
     Its fields: ``n_words``; ``n_base``, the places of plain licence names, with

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tallyspark.llm.bpe import default_vocabulary, encode_and_decode
-from tallyspark.llm.licenses import compile_template, scan_licenses
+from tallyspark.llm.licenses import NOTICES, PHRASES, compile_template, scan_licenses, scanner
 from tallyspark.llm.mixing import mix_sources, mixed_rows
 from tallyspark.llm.near_duplicates import keep_one_of_each, near_duplicates
 from tallyspark.llm.personal_data import find_personal_data, mask_personal_data
@@ -124,6 +125,17 @@ def test_license_templates(spark):
     assert list(accepts.values()) == [True, True, True, False, False, False]
 
 
+def test_license_wording_in_full():
+    find = scanner(PHRASES, NOTICES)
+    cc, gpl = "licensed under a Creative Commons Attribution", "General Public License as published by the Free Software Foundation, either version"
+    bsd = re.sub(r"\[\[|\]\]", "", NOTICES["bsd-3-clause"]).replace("{{holder:1-12}}", "the copyright holder")
+    want = {f"{cc} 4.0 International License": "cc-by", f"{cc}-ShareAlike 2.5 License": "cc-by", f"{cc}-NonCommercial-NoDerivs 3.0": "cc-by-nc",
+            f"{cc}-NoDerivatives 4.0": "cc-by-nd", f"GNU Lesser {gpl} 3": "gpl,lgpl-3.0", f"GNU Lesser {gpl} 2.1": "gpl,lgpl-2.1",
+            f"GNU Affero {gpl} 3": "agpl-3.0,gpl", f"GNU {gpl} 3": "gpl,gpl-3.0", NOTICES["mit-whole"].replace("[[including the next paragraph]]", ""): "mit-text,mit-whole",
+            bsd: "bsd,bsd-3-clause", bsd.replace("endorse", "praise"): "bsd"}
+    assert {text: find(text.encode())[5] for text in want} == want
+
+
 def test_personal_data(spark, empty):
     # Invented contact data; the card and account numbers are published test numbers.
     text = "é mail ann@example.org, card 4111 1111 1111 1111 not 4111 1111 1111 1112, ip 10.0.0.255 or 10.0.0.256, +1 (555) 010-9999, GB82 WEST 1234 5698 7654 32"
