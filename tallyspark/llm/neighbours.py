@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,16 +105,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20)
     """For each row of ``vectors`` (``vec_id``, ``vector``) that ``is_query`` holds for,
     its ``neighbours`` best others by inner product: query_id, rank, vec_id, score.
 
-    Zero vectors take no part. Vectors of another length than most never match, and
-    are left out too. Rows that repeat an id count once in a result. An empty table gives an empty result.
+    Zero vectors take no part. Vectors match those of their own length, which have
+    curves of their own. Rows that repeat an id count once in a result. An empty table
+    gives an empty result.
     """
     vectors = vectors.where(F.exists("vector", lambda x: x != 0))
-    spark, result = vectors.sparkSession, "query_id long, rank int, vec_id long, score double"
     sizes = {r["n"]: r["count"] for r in vectors.groupBy(F.size("vector").alias("n")).count().collect()}
-    if not sizes:
-        return spark.createDataFrame([], result)
-    dims = max(sizes, key=lambda n: (sizes[n], n))
-    vectors = vectors.where(F.size("vector") == dims)
+    met = [compare_cells(vectors.where(F.size("vector") == n), rows, is_query, neighbours)
+           for n, rows in sorted(sizes.items()) if rows > 1]
+    if not met:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return rank_found(reduce(DataFrame.union, met), neighbours)
+
+
+def compare_cells(vectors: DataFrame, n_rows: int, is_query: str, neighbours: int) -> DataFrame:
+    """What each query finds in each cell near it, among ``n_rows`` vectors of one length:
+    query_id, found (score and vec_id)."""
     sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(SAMPLE_ROWS).collect()
     curves = fit_curves(np.array([r["vector"] for r in sample]), neighbours)
 
@@ -122,7 +129,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20)
         for batch in batches:
             yield pa.array(list(curves.keys(np.array(batch.flatten()).reshape(len(batch), -1))), pa.list_(pa.int64()))
 
-    n_cells = CURVES * -(-sizes[dims] // CELL_ROWS)
+    n_cells = CURVES * -(-n_rows // CELL_ROWS)
     rows = vectors.select("vec_id", "vector", F.posexplode(positions("vector")).alias("curve", "key"))
     # The hash spreads rows of equal position, such as copies, over several cells.
     rows = rows.repartitionByRange(n_cells, "curve", "key", F.xxhash64("vec_id"))
@@ -166,9 +173,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, neighbours: int = 20)
 
     found = pa.schema([("query_id", pa.int64()),
                        ("found", pa.list_(pa.struct([("score", pa.float64()), ("vec_id", pa.int64())])))])
-    met = cells.groupBy("curve", "cell").cogroup(asked.groupBy("on_curve", "near")).applyInArrow(
+    return cells.groupBy("curve", "cell").cogroup(asked.groupBy("on_curve", "near")).applyInArrow(
         search, "query_id long, found array<struct<score:double,vec_id:long>>")
-    return rank_found(met, neighbours)
 
 
 def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:

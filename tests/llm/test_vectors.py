@@ -53,6 +53,16 @@ def test_repeated_rows_take_one_place(spark, monkeypatch):
     assert found == want
 
 
+def test_each_vector_length_is_searched(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8 if i < 60 else 5 if i < 90 else 2 if i < 92 else 3).tolist()) for i in range(93)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, vector array<double>"), "true", 4).collect()
+    met = {i: {r["vec_id"] for r in found if r["query_id"] == i} for i in range(93)}
+    assert all(len(met[i]) == 4 and max(met[i]) < 60 for i in range(60))
+    assert all(len(met[i]) == 4 and met[i] <= set(range(60, 90)) for i in range(60, 90))
+    assert (met[90], met[91], met[92]) == ({91}, {90}, set())
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(6, 30)]
