@@ -1,17 +1,17 @@
 """Removing passages that stand anywhere else in a corpus, byte for byte.
 
 Every 200 bytes of every text are a suffix cut off at that depth, and those that are
-equal to another are repeats. They are put in order by radix passes, most significant
-digit first, and a group of one leaves the sort:
+equal to another are repeats. They are never sorted, but grouped by finer and finer
+keys, and a group of one is left out of the next pass:
 
-1. the first digit is a piece of 64 bytes chosen by content, so that overlapping
+1. the first key is a piece of 64 bytes chosen by content, so that overlapping
    windows mostly share it and equal windows always have the same one;
 2. the second is the whole stretch that these windows cover together. Stretches
    that are equal repeat in full, and only one of each goes on;
-3. the last digit is the window itself, for stretches that differ although their
+3. the last key is the window itself, for stretches that differ although their
    pieces are equal: the edges of repeated passages.
 
-Digits are compared by 64-bit hashes. Texts are shuffled once, by batch, and only
+Keys are compared by 64-bit hashes. Texts are shuffled once, by batch, and only
 keys and answers travel between the passes.
 """
 
