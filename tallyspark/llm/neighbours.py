@@ -37,12 +37,12 @@ RECALL = 0.95
 CELL_ROWS = 4096
 
 
-def usable_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector`` (doubles), without vectors that are null, empty or
-    hold null or non-finite numbers."""
+def usable_vectors(table: DataFrame, vector: str = "embedding", keep: list[str] = []) -> DataFrame:
+    """``vec_id``, ``vector`` (doubles) and the columns to ``keep``, without vectors that
+    are null, empty or hold null or non-finite numbers."""
     values = F.col(vector).cast("array<double>")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return table.where(finite & (F.size(values) > 0)).select("vec_id", values.alias("vector"))
+    return table.where(finite & (F.size(values) > 0)).select("vec_id", values.alias("vector"), *keep)
 
 
 @dataclass
