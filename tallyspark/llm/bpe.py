@@ -15,8 +15,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from collections.abc import Iterator
-from functools import cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.hashing import BASE, U64
-from tallyspark.llm.texts import SLICE_ROWS, read_table, text_bytes
+from tallyspark.llm.texts import SLICE_ROWS, free_name, read_table, text_bytes
 
 # The byte-level split rule of the vocabulary, as published with it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -149,10 +150,16 @@ class Decoder:
         return self.bytes[np.repeat(starts - before, sizes) + np.arange(sizes.sum())].tobytes().decode(errors="replace")
 
 
-@cache
 def shared(kind: type, path: str):
-    """The encoder or decoder of a vocabulary file, loaded once in each Python process."""
-    return kind(path)
+    """The encoder or decoder of a vocabulary file, loaded once in each Python process.
+
+    Each task gets its own copy of this module's code and globals, so what outlives a task
+    is kept in a module that only this process has."""
+    kept = vars(sys.modules.setdefault("_loaded_vocabularies", ModuleType("_loaded_vocabularies")))
+    key = f"{kind.__name__} {path}"
+    if key not in kept:
+        kept[key] = kind(path)
+    return kept[key]
 
 
 def id_lists(found: list[np.ndarray]) -> pa.ListArray:
@@ -205,15 +212,17 @@ def default_vocabulary() -> str:
 def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``ids``, the token ids of each whole ``text``. No special tokens are
     added; the string of one in a text is read as that token. A null text counts
-    as empty and has no ids. ``vocabulary`` is a path that every executor has."""
-    return docs.withColumn("ids", encoder(vocabulary or default_vocabulary())(text_bytes()))
+    as empty and has no ids. ``vocabulary`` is a path that every executor has. If
+    ``docs`` has a column of that name, it stays and the new one is called ``ids_``."""
+    return docs.withColumn(free_name(docs, "ids"), encoder(vocabulary or default_vocabulary())(text_bytes()))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``ids`` as ``encode_texts`` does, and ``decoded``, the text they stand for.
-    One process does both, so a task loads the vocabulary once."""
-    both = docs.withColumn("_recoded", recoder(vocabulary or default_vocabulary())(text_bytes()))
-    return both.withColumns({"ids": F.col("_recoded.ids"), "decoded": F.col("_recoded.decoded")}).drop("_recoded")
+    One process does both, so a task loads the vocabulary once. Names that ``docs``
+    already has get an underscore behind them."""
+    both = docs.select(F.struct("*").alias("row"), recoder(vocabulary or default_vocabulary())(text_bytes()).alias("recoded"))
+    return both.select("row.*", *[F.col("recoded")[name].alias(free_name(docs, name)) for name in ("ids", "decoded")])
 
 
 def decode_ids(ids: Column, vocabulary: str | None = None) -> Column:

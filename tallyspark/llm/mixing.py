@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.texts import read_table
+from tallyspark.llm.texts import free_name, read_table
 from tallyspark.sinks.publish import stage
 
 WORDS = r"[^\x20\x09-\x0D]++"
@@ -102,19 +102,24 @@ def fit(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Add a ``mix`` struct to every row of ``docs`` (columns ``source``, ``text``).
+    """Add a ``mix`` struct to every row of ``docs`` (columns ``source``, ``text``);
+    ``mix_`` if the table has a column ``mix``.
 
     Its fields: ``size`` (words), ``source_size``, ``target`` and ``shards``, the
     output shard of each copy taken. Documents are taken whole, up to
     ``recipe.most`` times. Null sources are a source of their own; null and empty
     texts have size 0. Equal rows share one fate. An empty table stays empty.
     """
+    return mixed(docs, recipe).select("row.*", F.col("mix").alias(free_name(docs, "mix")))
+
+
+def mixed(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """``row``, all columns of a document, and its ``mix``."""
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    columns = [c for c in docs.columns if c != "mix"]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col("source"),
+    rows = docs.select(F.struct("*").alias("row"), F.col("source"),
                        F.regexp_count(text, F.lit(WORDS)).cast("bigint").alias("size"),
-                       F.xxhash64(F.lit(recipe.seed), *[c for c in ("doc_id", "text") if c in columns]).alias("key"))
+                       F.xxhash64(F.lit(recipe.seed), *[c for c in ("doc_id", "text") if c in docs.columns]).alias("key"))
     sizes = stage(rows.select("source", "size", "key"), "mix-sizes")
 
     found = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
@@ -165,15 +170,14 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     # Written first, its size is known: a small one is sent to all tasks, and texts stay where they are.
     dealt = stage(dealt.select("source_no", "block", F.col("copies").alias("dealt_copies"), "shards", "some"), "mix-shards")
     return (placed(rows).join(dealt, ["source_no", "block"])
-            .select("row.*", F.struct("size", "source_size", "target", taken.alias("shards"), "key").alias("mix")))
+            .select("row", F.struct("size", "source_size", "target", taken.alias("shards"), "key").alias("mix")))
 
 
 def mixed_rows(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken, in their
     shards and shuffled there. Same columns as ``docs``."""
-    copies = mix_sources(docs, recipe).select("*", F.posexplode("mix.shards").alias("copy", "shard"))
-    return (copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64("mix.key", "copy"))
-            .select(*docs.columns))
+    copies = mixed(docs, recipe).select("row", F.col("mix.key").alias("key"), F.posexplode("mix.shards").alias("copy", "shard"))
+    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64("key", "copy")).select("row.*")
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:

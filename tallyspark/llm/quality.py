@@ -152,9 +152,11 @@ def judge(evidence: DataFrame, posteriors: DataFrame, site: str = "source", sect
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, with the same columns."""
-    evidence = add_evidence(docs, fit_quality(docs, labels))
-    return judge(evidence, site_posteriors(evidence)).where("quality.keep").select(*docs.columns)
+    """The rows of ``docs`` that the classifier keeps, with the same columns and values
+    whatever these are called. Texts are scored once and written with their evidence."""
+    rows = docs.select(F.struct("*").alias("kept_row"), "text", "source", "lang")
+    evidence = stage(add_evidence(rows, fit_quality(docs, labels)).drop("text"), "quality-evidence")
+    return judge(evidence, site_posteriors(evidence)).where("quality.keep").select("kept_row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name`` for a new column, with underscores behind it if the table has one of that name."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(column: str = "text") -> Column:
     """The text as UTF-8 bytes; a null text counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
