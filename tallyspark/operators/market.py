@@ -46,19 +46,27 @@ def price_master(price_bars: DataFrame) -> DataFrame:
     Repeated lines and identical overlapping bars collapse; a revised bar
     (same ticker and day, any differing value) keeps both versions.
     """
-    kept = skip_header_lines(price_bars)
-    return kept.select(
+    return consolidated_prices(skip_header_lines(price_bars))
+
+
+def consolidated_prices(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "ticker", "bar_date",
         round2("open").alias("open"), round2("high").alias("high"),
-        round2("low").alias("low"), round2("close").alias("close"),
-        "volume",
+        round2("low").alias("low"), round2("close").alias("close"), "volume",
     ).distinct()
 
 
 def dividend_master(dividend_events: DataFrame) -> DataFrame:
-    """Distinct (ticker, ex_date text, rounded dividend) over kept lines."""
-    kept = skip_header_lines(dividend_events)
-    return kept.select("ticker", "ex_date", round2("dividend").alias("dividend")).distinct()
+    """Distinct rounded dividends over all lines but line 1 of each snapshot.
+
+    ``ex_date`` stays exactly as written, so one ex-day in two spellings
+    gives two rows."""
+    return consolidated_dividends(skip_header_lines(dividend_events))
+
+
+def consolidated_dividends(lines: DataFrame) -> DataFrame:
+    return lines.select("ticker", "ex_date", round2("dividend").alias("dividend")).distinct()
 
 
 def normalized_prices(master: DataFrame, rule: str = "trim_chars") -> DataFrame:

@@ -16,18 +16,26 @@ from tallyspark.session import output_root
 from tallyspark.sources.tables import Tables
 
 
+# Configuration key naming how price symbols become ledger tickers in every job:
+# ``trim_chars`` (default) or ``suffix``.
+TICKER_RULE_KEY = "tallyspark.ticker.rule"
+
+
 class Inputs:
-    def __init__(self, spark: SparkSession, data_dir: str, ticker_rule: str = "trim_chars"):
+    """The tables below ``data_dir`` and what jobs derive from them. Each can be replaced
+    by assignment, such as a price master by its published copy."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, ticker_rule: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
-        self.ticker_rule = ticker_rule
+        self.ticker_rule = ticker_rule or spark.conf.get(TICKER_RULE_KEY, "trim_chars")
 
-    @property
+    @cached_property
     def trades(self) -> DataFrame:
         return self.tables.trades
 
-    @property
+    @cached_property
     def securities(self) -> DataFrame:
         return self.tables.securities
 

@@ -13,6 +13,7 @@ from tallyspark.sinks import publish as pub
 from tallyspark.functions.scalars import ex_day
 from tallyspark.session import scratch_path
 from tallyspark.sources.snapshots import discover_snapshots as find_snapshots
+from tallyspark.sources.snapshots import read_vendor_lines, vendor_dividend_lines, vendor_price_lines
 from tallyspark.sources.snapshots import write_snapshots as write_snapshot_files
 
 AS_OF = dt.date(2024, 12, 31)
@@ -80,17 +81,54 @@ def discover_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_snapshots(spark, root)
 
 
+def publish_masters(i: Inputs) -> str:
+    """Write both masters as two folders of one version, committed last, so readers see
+    both new masters or both old ones. Returns the folder of versions."""
+    root = i.out("market_data")
+    version = f"{root}/{pub.new_version_name()}"
+    i.price_master.write.parquet(f"{version}/price_master")
+    i.dividend_master.write.parquet(f"{version}/dividend_master")
+    pub.write_text(i.spark, f"{version}/_SUCCESS", "")
+    return root
+
+
+def read_masters(i: Inputs, root: str) -> tuple[DataFrame, DataFrame]:
+    """The price and the dividend master of the newest committed version below ``root``."""
+    version = pub.latest_version(i.spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    prices, dividends = i.price_master.schema, i.dividend_master.schema
+    return (i.spark.read.schema(prices).parquet(f"{version}/price_master"),
+            i.spark.read.schema(dividends).parquet(f"{version}/dividend_master"))
+
+
+def with_published_masters(i: Inputs) -> Inputs:
+    """Publish both masters and let all that follows read the published ones."""
+    i.price_master, i.dividend_master = read_masters(i, publish_masters(i))
+    return i
+
+
 def refresh_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both masters and summarise them. They are two folders of one version,
-    committed last, so readers see both new masters or both old ones."""
-    i = Inputs(spark, data_dir)
-    version = f"{i.out('market_data')}/{pub.new_version_name()}"
-    masters = {"price_master": i.price_master, "dividend_master": i.dividend_master}
-    for name, master in masters.items():
-        master.write.parquet(f"{version}/{name}")
-    pub.write_text(spark, f"{version}/_SUCCESS", "")
-    return market.master_summary(*[spark.read.schema(master.schema).parquet(f"{version}/{name}")
-                                   for name, master in masters.items()])
+    """Rebuild and publish both masters, and summarise them."""
+    i = with_published_masters(Inputs(spark, data_dir))
+    return market.master_summary(i.price_master, i.dividend_master)
+
+
+def masters_from_snapshots(i: Inputs, root: str) -> Inputs:
+    """Build both masters from the vendor snapshot files below ``root`` and publish them.
+    Line 1 of every file is skipped, as in the tables."""
+    lines = read_vendor_lines(i.spark, root).where("line_no is null or line_no != 1")
+    i.price_master = market.consolidated_prices(vendor_price_lines(lines.where("kind = 'history'")))
+    i.dividend_master = market.consolidated_dividends(vendor_dividend_lines(lines.where("kind = 'dividend'")))
+    return with_published_masters(i)
+
+
+def masters_as_one(pmaster: DataFrame, dmaster: DataFrame) -> DataFrame:
+    """Both masters as one table; columns of the other kind are null."""
+    history = pmaster.select(F.lit("history").alias("kind"), "ticker", F.date_format("bar_date", "yyyy-MM-dd").alias("date"),
+                             "open", "high", "low", "close", "volume", F.lit(None).cast("double").alias("dividend"))
+    dividends = dmaster.select(F.lit("dividend").alias("kind"), "ticker", F.col("ex_date").alias("date"), "dividend")
+    return history.unionByName(dividends, allowMissingColumns=True)
 
 
 def first_bar_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import enrich, positions
 from tallyspark.plans.inputs import Inputs
+from tallyspark.plans.market import masters_from_snapshots, with_published_masters
 from tallyspark.sinks import publish as pub
 from tallyspark.sinks import reports as rep
+from tallyspark.sources.workbooks import scan_trade_workbooks
 
 
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,12 +185,13 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investment_summary(spark: SparkSession, data_dir: str,
                        workbook_stem: str = "Investment_Summary") -> DataFrame:
-    """The whole run: rebuild and publish both masters, compute the account,
-    allocation and category reports over the rebuilt price master, write the
-    three wide CSVs and publish the long bundle partitioned by report."""
-    i = Inputs(spark, data_dir)
-    i.price_master = pub.publish_and_read(i.price_master, i.out("price_master"))
-    pub.publish(i.dividend_master, i.out("dividend_master"))
+    """The whole run: rebuild and publish both masters, then all reports over these."""
+    return publish_summary(with_published_masters(Inputs(spark, data_dir)), workbook_stem)
+
+
+def publish_summary(i: Inputs, workbook_stem: str = "Investment_Summary") -> DataFrame:
+    """Compute the account, allocation and category reports, publish the long bundle
+    partitioned by report and write the three wide CSVs."""
     accounts = account_values(i)
     values = category_values(i)
     long_df = pub.publish_and_read(
@@ -200,3 +203,14 @@ def investment_summary(spark: SparkSession, data_dir: str,
         rep.write_wide_csv(part, "report_date", "series", "value",
                            f"{run}/{workbook_stem}{suffix}.csv")
     return long_df
+
+
+def reports_from_files(spark: SparkSession, snapshots: str, workbooks: str, category_map: str) -> DataFrame:
+    """The whole run from files alone: vendor snapshots (CSV) and ledger workbooks (.xlsx)
+    at any depth below their folders, and a CSV file of tickers and categories."""
+    i = Inputs(spark, snapshots)
+    i = masters_from_snapshots(i, snapshots)
+    # Workbooks are parsed once; the reports read the ledger several times.
+    i.trades = pub.stage(scan_trade_workbooks(spark, workbooks).drop("path"), "ledger")
+    i.securities = spark.read.schema("ticker string, category string").option("header", True).csv(category_map)
+    return publish_summary(i)
