@@ -34,7 +34,11 @@ COLUMNS, COUNT_BITS, LENGTH_BITS = 32, 4, 64
 WORDS_OF_BITS = (COLUMNS * COUNT_BITS + LENGTH_BITS) // 64
 REACH = 2
 # Words that the cells are fitted on, at most; words of a cell and of a leaf, on average.
-SAMPLE_WORDS, CELL_WORDS, LEAF_WORDS = 50_000, 8192, 32
+SAMPLE_WORDS, CELL_WORDS, LEAF_WORDS = 50_000, 16_384, 32
+# Pairs within reach whose letters are compared at a time, about.
+PAIRS = 1 << 20
+# A word in a cell is at home there, at home in another part of it, or visits from another cell.
+HOME, NEXT_DOOR, VISITOR = range(3)
 
 
 def lower_ascii(word: Column) -> Column:
@@ -95,8 +99,8 @@ class Node:
 
 def even_split(points: np.ndarray) -> tuple[int, np.ndarray] | None:
     """The bit that divides the vectors most evenly, and which of them have it."""
-    ones = np.concatenate([[((points[:, w] >> U64(b)) & U64(1)).sum() for b in range(64)] for w in range(points.shape[1])])
-    bit = int(np.abs(ones.astype(np.int64) * 2 - len(points)).argmin())
+    ones = np.unpackbits(np.ascontiguousarray(points).astype("<u8").view(np.uint8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+    bit = int(np.abs(ones * 2 - len(points)).argmin())
     has = (points[:, bit // 64] >> U64(bit % 64)) & U64(1) == 1
     return None if has.all() or not has.any() else (bit, has)
 
@@ -162,54 +166,75 @@ def one_edit(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return same_start + same_end >= size
 
 
-def verified(words: list[str], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs (indexes of ``words``) are one edit apart, by their letters in order."""
-    size = np.array([len(word) for word in words])
-    short, long = np.where(size[left] <= size[right], [left, right], [right, left])
-    near = np.zeros(len(left), bool)
-    order = np.lexsort((size[long], size[short]))
-    pair_sizes = np.stack([size[short[order]], size[long[order]]], 1)
-    edges = np.flatnonzero(np.diff(pair_sizes, axis=0, prepend=-1, append=-1).any(1))
-    spelled = {}
-    for first, last in zip(edges, edges[1:]):
-        a, b = pair_sizes[first]
-        if b - a > 1:
-            continue
-        for n in (a, b):
-            if n not in spelled:
-                own = np.flatnonzero(size == n)
-                spelled[n] = own, codes([words[i] for i in own])
-        step = max(1, (1 << 22) // int(b))
-        for start in range(first, last, step):
-            pairs = order[start:min(last, start + step)]
-            near[pairs] = one_edit(*[spelled[n][1][np.searchsorted(spelled[n][0], side[pairs])] for n, side in ((a, short), (b, long))])
-    return near
+class Spelled:
+    """Words as rows of code points, for each length apart."""
+
+    def __init__(self, words: list[str]):
+        self.size = np.array([len(word) for word in words], np.int64)
+        self.place, self.codes = np.zeros(len(words), np.int64), {}
+        for n in np.unique(self.size).tolist():
+            own = np.flatnonzero(self.size == n)
+            self.place[own] = np.arange(len(own))
+            self.codes[n] = codes([words[i] for i in own])
+
+    def near(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs of words are one edit apart, by their letters in order."""
+        swap = self.size[left] > self.size[right]
+        short, long = np.where(swap, right, left), np.where(swap, left, right)
+        lengths = self.size[short] * (int(self.size.max()) + 1) + self.size[long]
+        order, near = np.argsort(lengths, kind="stable"), np.zeros(len(left), bool)
+        edges = np.flatnonzero(np.diff(lengths[order], prepend=-1, append=-1))
+        for first, last in zip(edges, edges[1:]):
+            a, b = int(self.size[short[order[first]]]), int(self.size[long[order[first]]])
+            step = max(1, (1 << 22) // b)
+            for start in range(first, last if b - a <= 1 else first, step):
+                pairs = order[start:min(last, start + step)]
+                near[pairs] = one_edit(self.codes[a][self.place[short[pairs]]], self.codes[b][self.place[long[pairs]]])
+        return near
+
+
+def near_pairs(words: list[str], points: np.ndarray, home: np.ndarray):
+    """Pairs (index of any word, index of a ``home`` word) that are one edit apart."""
+    spelled, held, n = Spelled(words), [], 0
+    for leaf, asked in reached(build(points, np.flatnonzero(home)), points) if home.any() else []:
+        apart = sum(np.bitwise_count(points[asked, w, None] ^ points[leaf.rows, w]) for w in range(WORDS_OF_BITS))
+        a, b = np.nonzero(apart <= REACH)
+        held.append((asked[a], leaf.rows[b]))
+        n += len(a)
+        if n > PAIRS:
+            yield from kept_pairs(spelled, held)
+            held, n = [], 0
+    yield from kept_pairs(spelled, held)
+
+
+def kept_pairs(spelled: Spelled, held: list[tuple]):
+    if held:
+        left, right = (np.concatenate(side) for side in zip(*held))
+        near = spelled.near(left, right)
+        yield left[near], right[near]
 
 
 def search_cell(rows: pa.Table, columns: dict[int, int]) -> pa.Table:
-    """For every word in ``rows``, how many ``home`` words are near it, and the most
-    frequent of these as (-n, word)."""
-    words, n, home = rows["word"].to_pylist(), np.array(rows["n"]), np.array(rows["home"])
-    points = vectors(words, columns)
-    found = [(asked, leaf.rows) for leaf, asked in reached(build(points, np.flatnonzero(home)), points)] if home.any() else []
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for asked, own in found:
-        apart = np.bitwise_count(points[asked, None] ^ points[own]).sum(2, dtype=np.int64)
-        a, b = np.nonzero(apart <= REACH)
-        near = verified(words, asked[a], own[b])
-        left.append(asked[a][near])
-        right.append(own[b][near])
-    left, right = np.concatenate(left), np.concatenate(right)
-    spelling = np.empty(len(words), np.int64)
-    spelling[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))
+    """How many words near each word this cell adds, and the most frequent of these as
+    (-n, word): for all home words, and for others that have any."""
+    words, n, role = rows["word"].to_pylist(), np.array(rows["n"]), np.array(rows["role"])
+    found = list(near_pairs(words, vectors(words, columns), role == HOME))
+    left, right = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (list(zip(*found)) or [(), ()]))
+    # Visitors come from cells that this one's words don't visit, so their pairs count for both.
+    both = role[left] == VISITOR
+    left, right = np.concatenate([left, right[both]]), np.concatenate([right, left[both]])
+    spelling = np.zeros(len(words), np.int64)
+    spelling[sorted(np.unique(right).tolist(), key=words.__getitem__)] = np.arange(len(np.unique(right)))
     order = np.lexsort((spelling[right], -n[right], left))
     left, right = left[order], right[order]
     asked, first = np.unique(left, return_index=True)
-    best = dict(zip(asked.tolist(), right[first].tolist()))
-    return pa.table({
-        "word": rows["word"], "n": rows["n"], "n_near": pa.array(np.bincount(left, minlength=len(words)), pa.int64()),
-        "best": pa.array([{"n": -int(n[best[i]]), "word": words[best[i]]} if i in best else None for i in range(len(words))],
-                         pa.struct([("n", pa.int64()), ("word", pa.string())]))})
+    best = np.full(len(words), -1)
+    best[asked] = right[first]
+    out = np.flatnonzero((role == HOME) | (best >= 0))
+    best, none = best[out], pa.array(best[out] < 0)
+    top = pa.StructArray.from_arrays([pa.array(-n[best], pa.int64()), pa.array([words[i] for i in best], pa.string())], ["n", "word"], mask=none)
+    return pa.table({"word": rows["word"].take(pa.array(out)), "n": pa.array(n[out], pa.int64()),
+                     "n_near": pa.array(np.bincount(left, minlength=len(words))[out], pa.int64()), "best": top})
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -222,21 +247,29 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     sample = [r["word"] for r in vocabulary.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect()]
     columns = common_letters(sample)
     cells = build_cells(vectors(sample, columns), -(-vocabulary.count() // CELL_WORDS)) if sample else build_cells(np.zeros((0, WORDS_OF_BITS), U64), 1)
-    place = pa.list_(pa.struct([("cell", pa.int32()), ("home", pa.bool_())]))
+    place = pa.list_(pa.struct([("cell", pa.int32()), ("visits", pa.bool_())]))
 
-    @F.arrow_udf("array<struct<cell:int,home:boolean>>")
+    @F.arrow_udf("array<struct<cell:int,visits:boolean>>")
     def places(values: pa.Array) -> pa.Array:
-        points, out = vectors(values.to_pylist(), columns), [[] for _ in values]
-        for leaf, asked in reached(cells, points):
-            for i, away in zip(asked.tolist(), leaf.distance(points[asked]).tolist()):
-                out[i].append({"cell": leaf.cell, "home": away == 0})
-        return pa.array(out, place)
-
-    met = vocabulary.select("word", "n", F.explode(places("word")).alias("p")).select("word", "n", "p.*")
-    parts = met.where("home").groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_WORDS)).alias("parts"))
+        points = vectors(values.to_pylist(), columns)
+        met = [(asked, np.full(len(asked), leaf.cell), leaf.distance(points[asked]) == 0) for leaf, asked in reached(cells, points)]
+        word, cell, home = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (list(zip(*met)) or [(), (), ()]))
+        own = np.zeros(len(values), np.int64)
+        own[word[home == 1]] = cell[home == 1]
+        # Of two cells, only one sends its words to the other; which one alternates.
+        kept = (home == 1) | ((own[word] < cell) == ((own[word] + cell) % 2 == 0))
+        word, cell, home = word[kept], cell[kept], home[kept]
+        order = np.argsort(word, kind="stable")
+        ends = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(values)))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(cell[order], pa.int32()), pa.array(home[order] == 0)], ["cell", "visits"])).cast(place)
+
+    met = stage(vocabulary.select("word", "n", F.explode(places("word")).alias("p")).select("word", "n", "p.*"), "cell-words")
+    parts = met.where("not visits").groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_WORDS)).alias("parts"))
     dealt = met.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    own = F.col("home") & (F.pmod(F.xxhash64("word"), F.col("parts")) == F.col("part"))
-    found = (dealt.select("cell", "part", "word", "n", own.alias("home")).groupBy("cell", "part")
+    here = F.pmod(F.xxhash64("word"), F.col("parts")) == F.col("part")
+    role = F.when(F.col("visits"), VISITOR).when(here, HOME).otherwise(NEXT_DOOR)
+    found = (dealt.select("cell", "part", "word", "n", role.alias("role")).groupBy("cell", "part")
              .applyInArrow(lambda rows: search_cell(rows, columns), "word string, n long, n_near long, best struct<n:bigint,word:string>"))
     merged = found.groupBy("word", "n").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
     return merged.select("word", "n", "n_near", F.col("best.word").alias("near"), (-F.col("best.n")).alias("near_n"))
