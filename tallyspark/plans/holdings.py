@@ -113,9 +113,10 @@ def report_restatement(spark: SparkSession, data_dir: str,
         .withColumnRenamed("market_value", "old_value")
     new = account_values(i).withColumnRenamed("market_value", "new_value")
     both = old.join(new, ["report_date", "account"], "full")
-    # Sums of the same numbers in another order differ in their last bits.
+    # Sums of the same numbers in another order differ in their last bits. The smallest real
+    # change, a ten-thousandth of a share times a cent, is larger in accounts up to a million.
     old_value, new_value = F.col("old_value"), F.col("new_value")
-    noise = 1e-9 * F.greatest(F.abs(old_value), F.abs(new_value), F.lit(1.0))
+    noise = 1e-7 + 1e-12 * F.greatest(F.abs(old_value), F.abs(new_value))
     same = old_value.eqNullSafe(new_value) | F.coalesce(F.abs(old_value - new_value) <= noise, F.lit(False))
     return both.where(~same) \
         .select("report_date", "account", "old_value", "new_value")

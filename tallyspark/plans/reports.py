@@ -163,7 +163,7 @@ def unpivot_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
         if not labels:
             return long_df.select("report_date", "account",
                                   F.col("market_value").alias("value"))
-        unpivoted = wide.unpivot("report_date", [F.col(f"`{a}`") for a in labels],
+        unpivoted = wide.unpivot("report_date", [rep.named(a) for a in labels],
                                  "account", "value")
         return unpivoted.where(F.col("value").isNotNull())
 
