@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators import corrections, lots, positions, rebalance
 from tallyspark.operators import holdings as hold
 from tallyspark.operators import ledger as led
-from tallyspark.operators import positions
+from tallyspark.operators.categories import category_map_clean
 from tallyspark.plans.inputs import Inputs
 from tallyspark.plans.reports import account_values
 
@@ -76,6 +77,30 @@ def realized_gains_average_cost(spark: SparkSession, data_dir: str) -> DataFrame
     return hold.realized_gains_average_cost(led.deduplicated_ledger(i.trades))
 
 
+def tax_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the purchases it disposes of, first in, first out."""
+    return lots.tax_lots(led.deduplicated_ledger(Inputs(spark, data_dir).trades))
+
+
+def oversold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which an account had sold more of a ticker than it held."""
+    return corrections.oversold_positions(led.deduplicated_ledger(Inputs(spark, data_dir).trades))
+
+
+def split_adjusted_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current holdings with quantities brought to today's shares."""
+    i = Inputs(spark, data_dir)
+    return corrections.split_adjusted_holdings(led.deduplicated_ledger(i.trades), i.prices)
+
+
+def rebalancing_orders(spark: SparkSession, data_dir: str,
+                       targets: dict[str, float] = rebalance.TARGETS) -> DataFrame:
+    """Whole-share orders that bring each account to its target share of each category."""
+    i = Inputs(spark, data_dir)
+    return rebalance.rebalancing_orders(hold.latest_positions(i.enriched, i.prices),
+                                        category_map_clean(i.securities), targets)
+
+
 def daily_account_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's value on every trading day, carried forward."""
     i = Inputs(spark, data_dir)

@@ -11,6 +11,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.operators.holdings import latest_positions
+from tallyspark.operators.market import daily_closes
 from tallyspark.plans.inputs import Inputs
 from tallyspark.streaming import jobs
 
@@ -51,6 +53,21 @@ def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
                                          i.securities, i.prices)
 
 
+def stream_live_account_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's value at the newest prices from streaming quote ticks."""
+    i = Inputs(spark, data_dir)
+    return jobs.stream_live_account_values(spark, data_dir, _out(i, "stream_live_account_values"),
+                                           latest_positions(i.enriched, i.prices), i.ticker_rule)
+
+
+def stream_price_alerts(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Watched symbols that trade far from their previous close, from streaming quote ticks."""
+    i = Inputs(spark, data_dir)
+    # Alerts of another threshold are other alerts, so each has its own table.
+    return jobs.stream_price_alerts(spark, data_dir, f"{_out(i, 'stream_price_alerts')}/{threshold:g}",
+                                    i.watchlist, daily_closes(i.price_master), threshold)
+
+
 def stream_ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of streaming ledger rows, with quarantine and clean tables."""
     i = Inputs(spark, data_dir)

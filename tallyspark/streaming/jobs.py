@@ -6,11 +6,11 @@ checkpointed sink, so a restarted query resumes from its last committed
 micro-batch without losing or repeating rows:
 
 * append sinks use Spark's file sink, whose commit log makes each batch's
-  files visible exactly once;
-* keyed results (bars, windows, positions) are emitted in update mode and
-  merged by key into a table partitioned by a key hash; a replayed batch
-  rewrites the same partitions with the same rows, so merging is
-  idempotent.
+  files visible exactly once; bars and windows of ticks are appended once no
+  more ticks can reach them;
+* results that change as rows arrive (positions, live values, alerts) go to a
+  :class:`~tallyspark.streaming.keyed.KeyedTable`, which counts a replayed
+  batch once.
 
 ``run_to_completion`` drives a query with the ``availableNow`` trigger,
 processing everything present and stopping; a long-running deployment uses
@@ -21,20 +21,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyspark.functions.scalars import round2
+from tallyspark.functions.scalars import normalize_price_ticker, round2, tidy_symbol
+from tallyspark.functions.times import utc_day
 from tallyspark.operators import ledger as led
 from tallyspark.operators.enrich import full_trade_view
 from tallyspark.operators.market import (
     DIVIDEND_MASTER_COLUMNS, PRICE_MASTER_COLUMNS, skip_header_lines,
 )
+from tallyspark.operators.returns import closes_up_to
+from tallyspark.operators.ticks import vwap
+from tallyspark.sinks.publish import stage
 from tallyspark.sources.tables import SCHEMAS
+from tallyspark.streaming.keyed import KeyedTable
 
-# Buckets of the key hash that keyed stream results are partitioned by.
-KEY_BUCKETS = 16
+
+def delivered(data_dir: str, name: str) -> str:
+    """Pattern that finds single files and folders of part files of a table alike."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
@@ -43,8 +50,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A pattern in the path finds single files and folders of part files alike.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
+    return reader.parquet(delivered(data_dir, name))
 
 
 def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -53,40 +59,25 @@ def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def key_bucket(keys: list[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
-
-
-def upsert_by_key(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function merging each batch's rows into ``table`` by key.
+def final_and_open(spark: SparkSession, data_dir: str, out_dir: str, lateness: str,
+                   summarize: Callable[[DataFrame], DataFrame], start: str) -> DataFrame:
+    """Windows of quote ticks: the stored ones, which are final, then those still open.
 
-    Only the hash buckets touched by the batch are read and rewritten
-    (dynamic partition overwrite), so a batch costs in proportion to the
-    keys it changes, and replaying a batch rewrites identical content.
+    ``summarize`` turns ticks into rows of equally long windows that begin at ``start``. The
+    stream stores each row once the watermark has passed its window. Windows are closed in
+    the order of time, so whatever begins after the last stored one is open; it is worked
+    out from the ticks since then and never stored.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_bucket", key_bucket(keys))
-        fresh = rows.checkpoint()
-        touched = [r[0] for r in fresh.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        try:
-            old = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-            kept = old.join(fresh.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(fresh.select(*old.columns))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            merged = fresh
-        staged = merged.checkpoint()
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(table))
-    return merge
-
-
-def read_keyed(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("_bucket")
+    rows = summarize(stream_table(spark, data_dir, "quote_ticks").withWatermark("ts", lateness))
+    table = f"{out_dir}/table"
+    run_to_completion(rows.writeStream.format("parquet").option("path", table), f"{out_dir}/_checkpoint")
+    final = spark.read.schema(rows.schema).parquet(table)
+    last = final.agg(F.unix_micros(F.max(start))).first()[0]
+    ticks = spark.read.schema(SCHEMAS["quote_ticks"]).parquet(delivered(data_dir, "quote_ticks"))
+    if last is None:
+        return summarize(ticks)
+    since = F.timestamp_micros(F.lit(last))
+    return final.unionByName(summarize(ticks.where(F.col("ts") > since)).where(F.col(start) > since))
 
 
 def stream_price_master(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -117,59 +108,44 @@ def stream_dividend_master(spark: SparkSession, data_dir: str, out_dir: str) ->
     return spark.read.schema(rows.schema).parquet(table)
 
 
-def _bar_columns(agg: DataFrame) -> list:
-    return [F.col("_first.price").alias("open"), "high", "low",
-            F.col("_last.price").alias("close"), "volume", "ticks"]
+def unique_by_time(ticks: DataFrame) -> DataFrame:
+    """Ticks without repeated ones. Copies agree in time, which lets a stream forget them
+    once the watermark has passed."""
+    return ticks.dropDuplicates(["seq", "ts"])
+
+
+def minute_bars(ticks: DataFrame) -> DataFrame:
+    """One-minute bars of ticks in a table or a stream."""
+    moment = F.struct("ts", "seq", "price")
+    bars = unique_by_time(ticks).groupBy("ticker", F.window("ts", "1 minute").alias("w")).agg(
+        F.min(moment).alias("_first"), F.max(moment).alias("_last"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"),
+        F.count(F.lit(1)).alias("ticks"))
+    return bars.select("ticker", F.col("w.start").alias("bucket_start"), F.col("_first.price").alias("open"),
+                       "high", "low", F.col("_last.price").alias("close"), "volume", "ticks")
 
 
-def _tick_aggregates() -> list:
-    return [F.min(F.struct("ts", "seq", "price")).alias("_first"),
-            F.max(F.struct("ts", "seq", "price")).alias("_last"),
-            F.max("price").alias("high"), F.min("price").alias("low"),
-            F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"),
-            F.count(F.lit(1)).alias("ticks")]
+def vwap_windows(ticks: DataFrame) -> DataFrame:
+    """Five-minute windows that begin every minute, of ticks in a table or a stream."""
+    volume, price = vwap(F.col("price"), F.col("size"))
+    windows = unique_by_time(ticks).groupBy("ticker", F.window("ts", "5 minutes", "1 minute").alias("w")).agg(
+        F.count(F.lit(1)).alias("ticks"), volume.alias("volume"), price.alias("vwap"),
+        F.max("price").alias("high"), F.min("price").alias("low"))
+    return windows.select("ticker", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "ticks", "volume", "vwap", "high", "low")
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str, out_dir: str,
                        lateness: str = "5 hours") -> DataFrame:
-    """One-minute OHLCV bars by event time from ticks arriving out of order.
-
-    Repeated ticks are dropped by (seq, ts) under the watermark; bars are
-    upserted by (ticker, bucket_start) as they change and are final once the
-    watermark passes their end.
-    """
-    ticks = stream_table(spark, data_dir, "quote_ticks").withWatermark("ts", lateness)
-    unique = ticks.dropDuplicates(["seq", "ts"])
-    bars = (unique.groupBy("ticker", F.window("ts", "1 minute").alias("w"))
-            .agg(*_tick_aggregates())
-            .select("ticker", F.col("w.start").alias("bucket_start"), *_bar_columns(None)))
-    table = f"{out_dir}/table"
-    run_to_completion(bars.writeStream.outputMode("update")
-                      .foreachBatch(upsert_by_key(table, ["ticker", "bucket_start"])),
-                      f"{out_dir}/_checkpoint")
-    return read_keyed(spark, table)
+    """One-minute OHLCV bars by event time from ticks arriving out of order. A bar is stored
+    once no tick within ``lateness`` can change it."""
+    return final_and_open(spark, data_dir, out_dir, lateness, minute_bars, "bucket_start")
 
 
 def stream_tick_vwap_windows(spark: SparkSession, data_dir: str, out_dir: str,
                              lateness: str = "1 hour") -> DataFrame:
     """Sliding 5-minute windows every minute: ticks, volume, VWAP, high, low."""
-    ticks = stream_table(spark, data_dir, "quote_ticks").withWatermark("ts", lateness)
-    unique = ticks.dropDuplicates(["seq", "ts"])
-    sized = F.col("size").isNotNull()
-    windows = (unique.groupBy("ticker", F.window("ts", "5 minutes", "1 minute").alias("w"))
-               .agg(F.count(F.lit(1)).alias("ticks"),
-                    F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("volume"),
-                    F.sum(F.when(sized, F.col("price") * F.col("size"))).alias("_notional"),
-                    F.max("price").alias("high"), F.min("price").alias("low"))
-               .select("ticker", F.col("w.start").alias("window_start"),
-                       F.col("w.end").alias("window_end"), "ticks", "volume",
-                       F.when(F.col("volume") != 0, F.col("_notional") / F.col("volume"))
-                       .alias("vwap"), "high", "low"))
-    table = f"{out_dir}/table"
-    run_to_completion(windows.writeStream.outputMode("update")
-                      .foreachBatch(upsert_by_key(table, ["ticker", "window_start"])),
-                      f"{out_dir}/_checkpoint")
-    return read_keyed(spark, table)
+    return final_and_open(spark, data_dir, out_dir, lateness, vwap_windows, "window_start")
 
 
 def stream_running_positions(spark: SparkSession, data_dir: str, out_dir: str,
@@ -181,11 +157,92 @@ def stream_running_positions(spark: SparkSession, data_dir: str, out_dir: str,
     held = (enriched.where(F.col("account").isNotNull())
             .groupBy("account", "ticker")
             .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0.0))).alias("quantity")))
-    table = f"{out_dir}/table"
-    run_to_completion(held.writeStream.outputMode("update")
-                      .foreachBatch(upsert_by_key(table, ["account", "ticker"])),
+    table = KeyedTable(spark, f"{out_dir}/table", held.schema, ["account", "ticker"])
+    run_to_completion(held.writeStream.outputMode("update").foreachBatch(table.record),
                       f"{out_dir}/_checkpoint")
-    return read_keyed(spark, table)
+    return table.current()
+
+
+def newest_tick(row: Column) -> Column:
+    return F.max_by(row, F.struct("ts", "seq"))
+
+
+def earliest_tick(row: Column) -> Column:
+    return F.min_by(row, F.struct("ts", "seq"))
+
+
+def live_values(holdings: DataFrame, live: DataFrame) -> DataFrame:
+    """Accounts valued at live prices, else at last closes."""
+    price = F.coalesce("price", "last_close", F.lit(0.0))
+    return holdings.join(live, "ticker", "left").groupBy("account").agg(
+        F.count(F.lit(1)).alias("holdings"), F.count("ts").alias("live"),
+        F.sum(F.col("quantity") * price).alias("market_value"), F.max("ts").alias("last_tick"))
+
+
+def stream_live_account_values(spark: SparkSession, data_dir: str, out_dir: str, latest: DataFrame,
+                               ticker_rule: str = "trim_chars") -> DataFrame:
+    """Value of each account, kept current while ticks arrive: account, holdings, live (how
+    many have a live price), market_value, last_tick.
+
+    ``latest`` holds the current holdings with their last closes. Every run values all of
+    them first; after that a batch of ticks only revalues accounts that hold one of its
+    tickers. A ticker's newest tick counts, whenever it arrives, so late and repeated ticks
+    change nothing.
+    """
+    holdings = stage(latest.where(F.round("quantity", 6) != 0)
+                     .select("account", "ticker", "quantity", "last_close"), "live-holdings")
+    ticks = stream_table(spark, data_dir, "quote_ticks").select(
+        normalize_price_ticker("ticker", ticker_rule).alias("ticker"), "ts", "seq", "price")
+    prices = KeyedTable(spark, f"{out_dir}/prices", ticks.schema, ["ticker"], newest_tick)
+    valued = live_values(holdings, prices.current())
+    values = KeyedTable(spark, f"{out_dir}/values", valued.schema, ["account"])
+    values.replace(valued)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.groupBy("ticker").agg(newest_tick(F.struct(*batch.columns)).alias("_tick"))
+        moved = prices.record(newest.select("_tick.*"), batch_id)
+        touched = holdings.join(moved, "ticker", "left_semi").select("account").distinct()
+        values.record(live_values(holdings.join(touched, "account", "left_semi"), prices.current()), batch_id)
+
+    run_to_completion(ticks.writeStream.foreachBatch(update), f"{out_dir}/_checkpoint")
+    return values.current()
+
+
+def price_moves(ticks: DataFrame, symbols: DataFrame, closes: DataFrame, threshold: float) -> DataFrame:
+    """First tick of each watched ticker, day and direction that is at least ``threshold``
+    percent away from the close before that day."""
+    watched = ticks.join(symbols, "ticker", "left_semi").withColumn("day", utc_day("ts"))
+    days = watched.select("ticker", F.date_sub("day", 1).alias("trade_date"))
+    before = closes_up_to(days, closes.join(symbols, "ticker", "left_semi")).select(
+        "ticker", F.date_add("trade_date", 1).alias("day"), F.col("close").alias("prev_close"))
+    change = F.round(100 * (F.col("price") / F.col("prev_close") - 1), 6)
+    moves = watched.join(before, ["ticker", "day"]).withColumn("change_pct", change).withColumn(
+        "direction", F.when(change >= threshold, "up").when(change <= -threshold, "down"))
+    row = F.struct("ticker", "day", "direction", "ts", "seq", "prev_close", "price", "change_pct")
+    return (moves.where("direction is not null").groupBy("ticker", "day", "direction")
+            .agg(earliest_tick(row).alias("_row")).select("_row.*"))
+
+
+def stream_price_alerts(spark: SparkSession, data_dir: str, out_dir: str, watchlist: DataFrame,
+                        closes: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Alerts for watched symbols that trade ``threshold`` percent or more away from their
+    previous close: ticker, day, direction, ts, prev_close, price, change_pct.
+
+    ``closes`` holds one close for each ticker and bar_date. The earliest such tick of a day
+    counts, so a late one can replace an alert.
+    """
+    symbols = watchlist.select(tidy_symbol("listing").alias("ticker")).distinct()
+    closes = stage(closes.where("close > 0"), "alert-closes")
+    ticks = stream_table(spark, data_dir, "quote_ticks").select("ticker", "ts", "seq", "price")
+    empty = spark.createDataFrame([], ticks.schema)
+    alerts = KeyedTable(spark, f"{out_dir}/table", price_moves(empty, symbols, closes, threshold).schema,
+                        ["ticker", "day", "direction"], earliest_tick)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        alerts.record(price_moves(batch, symbols, closes, threshold), batch_id)
+
+    run_to_completion(ticks.writeStream.foreachBatch(update), f"{out_dir}/_checkpoint")
+    return alerts.current().drop("seq")
 
 
 def stream_ledger_quarantine(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

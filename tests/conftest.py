@@ -14,9 +14,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyspark.sources.tables import SCHEMAS, table_path
+from tallyspark.sources.tables import SCHEMAS, read_table, table_path
 
 
 def data_root() -> str:
@@ -64,6 +65,24 @@ def duck_query(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def split_table(spark, data_dir, name, parts, order_col):
+    """Copy one table into ``parts`` Parquet files ordered by ``order_col``,
+    as successive deliveries, in a fresh folder."""
+    folder = tempfile.mkdtemp(prefix="tallyspark-feed-")
+    ranked = read_table(spark, data_dir, name).withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
+    for k in range(1, parts + 1):
+        (ranked.where(F.col("_part") == k).drop("_part").coalesce(1)
+         .write.parquet(f"{folder}/_stage{k}"))
+    return folder
+
+
+def deliver(folder, k, name):
+    """Let the ``k``-th delivery of a split table arrive."""
+    stage = f"{folder}/_stage{k}"
+    part = next(f for f in os.listdir(stage) if f.endswith(".parquet"))
+    os.rename(f"{stage}/{part}", f"{folder}/{name}-{k:03d}.parquet")
+
+
 def _normalize(series: pd.Series) -> pd.Series:
     if isinstance(series.dtype, pd.DatetimeTZDtype):
         return series.dt.tz_convert("UTC").dt.tz_localize(None)

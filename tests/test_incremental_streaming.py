@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -16,26 +15,7 @@ from tallyspark.plans.inputs import Inputs
 from tallyspark.sources.tables import read_table
 from tallyspark.streaming import jobs
 
-from conftest import assert_same_rows
-
-
-def split_table(spark, data_dir, name, parts, order_col):
-    """Copy one table into ``parts`` Parquet files ordered by ``order_col``,
-    as successive deliveries, in a fresh folder."""
-    folder = tempfile.mkdtemp(prefix="tallyspark-feed-")
-    df = read_table(spark, data_dir, name)
-    ranked = df.withColumn("_part", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
-    for k in range(1, parts + 1):
-        (ranked.where(F.col("_part") == k).drop("_part").coalesce(1)
-         .write.parquet(f"{folder}/_stage{k}"))
-    return folder
-
-
-def deliver(folder, k, name):
-    stage = f"{folder}/_stage{k}"
-    part = next(f for f in os.listdir(stage) if f.endswith(".parquet"))
-    os.rename(f"{stage}/{part}", f"{folder}/{name}-{k:03d}.parquet")
+from conftest import assert_same_rows, deliver, split_table
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -72,11 +52,16 @@ def test_stream_price_master_survives_restart(spark, small_dir):
 def test_stream_minute_bars_equal_batch_bars(spark, small_dir):
     feed = split_table(spark, small_dir, "quote_ticks", 3, "received_at")
     out = tempfile.mkdtemp(prefix="tallyspark-stream-")
+    want = ticks.resample_intraday_bars(read_table(spark, small_dir, "quote_ticks"), "1m").toPandas()
+    finished = set(want.itertuples(index=False, name=None))
     for k in (1, 2, 3):
         deliver(feed, k, "quote_ticks")
         got = jobs.stream_minute_bars(spark, feed, out)
-    want = ticks.resample_intraday_bars(read_table(spark, small_dir, "quote_ticks"), "1m")
-    assert_same_rows(got.toPandas(), want.toPandas())
+        # What is stored stays as it is, whatever arrives later.
+        stored = set(spark.read.parquet(f"{out}/table").toPandas()[list(want)].itertuples(index=False, name=None))
+        assert stored and stored <= finished
+    assert len(stored) < len(want)
+    assert_same_rows(got.toPandas(), want)
 
 
 def test_stream_vwap_windows_equal_batch_windows(spark, small_dir):
