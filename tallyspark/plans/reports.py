@@ -93,7 +93,7 @@ def category_values(i: Inputs) -> DataFrame:
 
 def _publish_wide(i: Inputs, long_df: DataFrame, job: str, series: str, value: str) -> None:
     path = f"{i.out(job)}/{pub.new_version_name()}"
-    rep.write_wide_csv(long_df, "report_date", series, value, path)
+    rep.write_wide_csv(long_df, "report_date", series, value, path, complete=True)
 
 
 def account_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def publish_summary(i: Inputs, workbook_stem: str = "Investment_Summary") -> Dat
     for report, suffix in rep.REPORT_CSV_SUFFIXES.items():
         part = long_df.where(F.col("report") == report)
         rep.write_wide_csv(part, "report_date", "series", "value",
-                           f"{run}/{workbook_stem}{suffix}.csv")
+                           f"{run}/{workbook_stem}{suffix}.csv", complete=True)
     return long_df
 
 
