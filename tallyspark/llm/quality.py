@@ -153,10 +153,19 @@ def judge(evidence: DataFrame, posteriors: DataFrame, site: str = "source", sect
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier keeps, with the same columns and values
-    whatever these are called. Texts are scored once and written with their evidence."""
-    rows = docs.select(F.struct("*").alias("kept_row"), "text", "source", "lang")
-    evidence = stage(add_evidence(rows, fit_quality(docs, labels)).drop("text"), "quality-evidence")
-    return judge(evidence, site_posteriors(evidence)).where("quality.keep").select("kept_row.*")
+    whatever these are called.
+
+    Texts are scored once. Only their digests are written with the scores, since rows equal
+    in text, source and language are judged alike."""
+    key = [F.md5(text_bytes()).alias("digest"), F.col("source"), F.col("lang")]
+    scored = add_evidence(docs.select("text", "source", "lang"), fit_quality(docs, labels))
+    evidence = stage(scored.select(*key, "evidence"), "quality-evidence")
+    keep = F.coalesce(F.col("quality.keep"), F.lit(False))
+    bad = judge(evidence, site_posteriors(evidence)).where(~keep).select("digest", "source", "lang").distinct()
+    rows = docs.select(F.struct("*").alias("row"), *key)
+    same = ((rows["digest"] == bad["digest"]) & rows["source"].eqNullSafe(bad["source"])
+            & rows["lang"].eqNullSafe(bad["lang"]))
+    return rows.join(bad, same, "left_anti").select("row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
