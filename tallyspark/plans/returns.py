@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import analytics, income, returns
+from tallyspark.operators import analytics, income, outlook, returns
 from tallyspark.operators import holdings as hold
 from tallyspark.operators import ledger as led
 from tallyspark.plans.holdings import AS_OF
@@ -63,6 +63,27 @@ def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.account_value_at_risk(hold.latest_positions(i.enriched, i.prices), analytics.daily_returns(i.prices))
 
 
+def account_value_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that each account's holdings could reach in a year, from replays of past days."""
+    i = Inputs(spark, data_dir)
+    return outlook.account_value_projection(hold.latest_positions(i.enriched, i.prices), analytics.daily_returns(i.prices))
+
+
+def lowest_risk_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of its own tickers with which each account would fluctuate least."""
+    i = Inputs(spark, data_dir)
+    return outlook.lowest_risk_mix(hold.latest_positions(i.enriched, i.prices), analytics.daily_returns(i.prices))
+
+
+def index_fund_comparison(spark: SparkSession, data_dir: str, fund: str = "XQV.TO") -> DataFrame:
+    """Each account's value beside what its money would have become in one index fund."""
+    i = Inputs(spark, data_dir)
+    history = income.complete_dividend_history(i.dividend_events)
+    own = F.col("ticker") == fund
+    index = returns.total_return_index(i.price_master.where(own), history.where(own))
+    return returns.index_fund_comparison(led.deduplicated_ledger(i.trades), i.prices, _ledger_dividends(i), index)
+
+
 def ticker_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account report cells that change when price symbols only lose a final ``.TO``."""
     trimmed, suffix = (account_values(Inputs(spark, data_dir, rule)).withColumnRenamed("market_value", name)

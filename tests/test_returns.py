@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tallyspark.operators.ledger import deduplicated_ledger
+from tallyspark.operators.outlook import calmest_weights
 from tallyspark.plans import holdings, returns
 from tallyspark.plans.inputs import TICKER_RULE_KEY, Inputs
 from tallyspark.plans.reports import account_value_report
@@ -139,9 +140,24 @@ def test_account_value_at_risk(spark, data_dir, closes):
     assert (got.var95 <= got.es95).all() and (got.es95 <= got.worst).all()
 
 
+def money_moves(rows, days, closes, history):
+    """(valuation day, invested, income) of every trade and dividend of one account."""
+    def counted(day):
+        return days[days >= day][0] if (days >= day).any() else None
+    for r in rows[rows.ticker.isin(closes.columns)].itertuples():
+        before = closes[r.ticker][:r.day].dropna()
+        price = r.price if not pd.isna(r.price) else before.iloc[-1] if len(before) else 0.0
+        if counted(r.day) is not None:
+            yield counted(r.day), r.quantity * price + (0 if pd.isna(r.commission) else r.commission), 0.0
+    paid = history.assign(ticker=history.ticker.str.replace(r"[.TO]+$", "", regex=True))
+    for r in paid[paid.ticker.isin(rows.ticker)].itertuples():
+        shares = rows[(rows.ticker == r.ticker) & (rows.day < r.ex_day)].quantity.sum()
+        if abs(shares) > 1e-9 and counted(r.ex_day) is not None:
+            yield counted(r.ex_day), 0.0, shares * r.dividend
+
+
 def test_monthly_account_statement(spark, data_dir, ledger, closes, history):
     filled, out = closes.ffill(), []
-    paid = history.assign(ticker=history.ticker.str.replace(r"[.TO]+$", "", regex=True))
     for account, rows in ledger.groupby("account"):
         days = closes.index[closes.index >= rows.day.min()]
         if not len(days):
@@ -149,18 +165,9 @@ def test_monthly_account_statement(spark, data_dir, ledger, closes, history):
         held = positions(rows, days).reindex(columns=filled.columns).fillna(0)
         value = pd.Series(np.nansum(held * filled.loc[days], 1), days)
         money = {m: [0.0, 0.0] for m in days.to_period("M").unique()}
-
-        def month(day):
-            return days[days >= day][0].to_period("M") if (days >= day).any() else None
-        for r in rows[rows.ticker.isin(closes.columns)].itertuples():
-            before = closes[r.ticker][:r.day].dropna()
-            price = r.price if not pd.isna(r.price) else before.iloc[-1] if len(before) else 0.0
-            if month(r.day):
-                money[month(r.day)][0] += r.quantity * price + (0 if pd.isna(r.commission) else r.commission)
-        for r in paid[paid.ticker.isin(rows.ticker)].itertuples():
-            shares = rows[(rows.ticker == r.ticker) & (rows.day < r.ex_day)].quantity.sum()
-            if abs(shares) > 1e-9 and month(r.ex_day):
-                money[month(r.ex_day)][1] += shares * r.dividend
+        for day, invested, income in money_moves(rows, days, closes, history):
+            money[day.to_period("M")][0] += invested
+            money[day.to_period("M")][1] += income
         opening = 0.0
         for m, closing in value.groupby(days.to_period("M")).last().items():
             invested, income = money[m]
@@ -170,6 +177,84 @@ def test_monthly_account_statement(spark, data_dir, ledger, closes, history):
     assert_same_rows(got, pd.DataFrame(out, columns=list(got.columns)), atol=1e-5)
 
 
+@pytest.mark.parametrize("place", [0, -1])
+def test_index_fund_comparison(spark, data_dir, ledger, closes, history, index, place):
+    fund = sorted(index.ticker.unique())[place]
+    level = index[index.ticker == fund].set_index("bar_date").total_index.reindex(closes.index).ffill().bfill()
+    filled, out = closes.ffill().iloc[-1], []
+    for account, rows in ledger.groupby("account"):
+        days = closes.index[closes.index >= rows.day.min()]
+        if len(days):
+            held = rows[rows.day <= days[-1]].groupby("ticker").quantity.sum()
+            moves = list(money_moves(rows, days, closes, history))
+            out.append((account, sum(m[1] for m in moves), sum(m[2] for m in moves), (held * filled.reindex(held.index)).sum(),
+                        sum((m[1] - m[2]) * level.iloc[-1] / level[m[0]] for m in moves)))
+    got = returns.index_fund_comparison(spark, data_dir, fund).toPandas()
+    assert_same_rows(got, pd.DataFrame(out, columns=["account", "invested", "income", "value", "fund_value"]), atol=1e-5)
+
+
+def test_unknown_index_fund(spark, small_dir):
+    got = returns.index_fund_comparison(spark, small_dir, "NO SUCH FUND").toPandas()
+    assert len(got) and got.fund_value.isna().all() and got.value.notna().all()
+
+
+@pytest.fixture(scope="module")
+def scenarios(spark, data_dir, closes):
+    """Holdings with a value, and returns with days down and tickers across."""
+    held = holdings.latest_positions(spark, data_dir).toPandas().dropna(subset=["market_value"])
+    rets = {t: s.dropna().div(s.dropna().shift(1)).iloc[1:] - 1 for t, s in closes.items()}
+    return held, pd.DataFrame(rets, index=sorted({d for s in rets.values() for d in s.index})).reindex(columns=sorted({*rets, *held.ticker}))
+
+
+def test_account_value_projection(spark, data_dir, scenarios):
+    held, rets = scenarios
+    factors = 1 + rets.fillna(0).to_numpy()
+    drawn = np.random.default_rng(99).integers(len(factors), size=(20_000, 252))
+    grown = pd.DataFrame({t: factors[:, j][drawn].prod(axis=1) for j, t in enumerate(rets) if t in set(held.ticker)})
+    got = returns.account_value_projection(spark, data_dir).toPandas().set_index("account")
+    assert set(got.index) == set(held.account)
+    mean = pd.Series(factors.mean(0) ** 252, rets.columns)
+    for account, g in held.groupby("account"):
+        own, ends = got.loc[account], grown[list(g.ticker)].to_numpy() @ g.market_value.to_numpy()
+        assert own.market_value == pytest.approx(g.market_value.sum(), abs=1e-6)
+        assert own.expected_value == pytest.approx((g.market_value * mean[g.ticker].to_numpy()).sum(), rel=1e-9, abs=1e-6)
+        for name, low, high in (("p05", 0.04, 0.06), ("p50", 0.48, 0.52), ("p95", 0.94, 0.96)):
+            assert np.quantile(ends, low) - 1e-6 <= own[name] <= np.quantile(ends, high) + 1e-6
+        assert own.loss_chance == pytest.approx((ends <= g.market_value.sum() - 0.01).mean(), abs=0.02)
+
+
+def test_lowest_risk_mix(spark, data_dir, scenarios):
+    held, rets = scenarios
+    rets = rets.iloc[-250:]
+    known = rets.columns[rets.notna().sum() >= 200]
+    want = held[(held.market_value > 0) & held.ticker.isin(known)]
+    got = returns.lowest_risk_mix(spark, data_dir).toPandas()
+    assert sorted(zip(got.account, got.ticker)) == sorted(zip(want.account, want.ticker))
+    values = want.set_index(["account", "ticker"]).market_value
+    for account, g in got.groupby("account"):
+        cov = np.atleast_2d(np.cov(rets[list(g.ticker)].fillna(0).to_numpy().T)) * 252
+        now, best = values[account][g.ticker].to_numpy() / values[account].sum(), g.weight.to_numpy()
+        assert best.min() >= 0 and best.sum() == pytest.approx(1)
+        assert g.current_weight.to_numpy() == pytest.approx(now)
+        assert g.current_volatility.to_numpy() == pytest.approx(math.sqrt(now @ cov @ now))
+        assert g.lowest_volatility.to_numpy() == pytest.approx(math.sqrt(best @ cov @ best), abs=1e-9)
+        # No mix varies less than this, since variance is convex.
+        bound = 2 * (cov @ best).min() - best @ cov @ best
+        assert math.sqrt(best @ cov @ best) <= max(math.sqrt(max(bound, 0)) * 1.001, 1e-5)
+
+
+def test_calmest_weights_of_odd_returns():
+    rng = np.random.default_rng(5)
+    twins = np.repeat(rng.normal(0, 0.01, (250, 1)), 2, axis=1)
+    assert calmest_weights(twins).sum() == pytest.approx(1)
+    still = np.column_stack([twins, np.zeros(250)])
+    assert calmest_weights(still) == pytest.approx([0, 0, 1])
+    # More tickers than days: some mix doesn't vary at all or hardly.
+    many = rng.normal(0, 0.01, (20, 60))
+    weights = calmest_weights(many)
+    assert weights.min() >= 0 and np.std(many @ weights) < 1e-5
+
+
 def test_expected_dividend_income(spark, data_dir, history):
     as_of = pd.Timestamp("2024-12-31")
     held = holdings.positions_asof(spark, data_dir).toPandas()
