@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.daily import BLOCK, daily_sums, each_day
-from tallyspark.plans import holdings, returns
+from tallyspark.plans import holdings, reports, returns
 from tallyspark.sources.tables import SCHEMAS
 
 ACCOUNTS, TICKERS, DAYS = 3000, 4, 1000
@@ -42,7 +42,8 @@ def shuffled_bytes(spark) -> int:
 
 
 @pytest.mark.parametrize("job", [
-    returns.account_time_weighted_return, returns.account_value_at_risk, holdings.daily_account_values], ids=lambda job: job.__name__)
+    returns.account_time_weighted_return, returns.account_value_at_risk, holdings.daily_account_values,
+    reports.total_portfolio_value], ids=lambda job: job.__name__)
 def test_shuffles_holdings_not_days(spark, many_accounts, job):
     before = shuffled_bytes(spark)
     job(spark, many_accounts).write.format("noop").mode("overwrite").save()
