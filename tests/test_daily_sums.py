@@ -44,7 +44,7 @@ def shuffled_bytes(spark) -> int:
 @pytest.mark.parametrize("job", [
     returns.account_time_weighted_return, returns.account_value_at_risk, holdings.daily_account_values,
     reports.total_portfolio_value, reports.month_end_account_values,
-    reports.category_allocation_by_account, holdings.report_restatement], ids=lambda job: job.__name__)
+    reports.category_allocation_by_account, holdings.report_restatement, returns.ticker_rule_impact], ids=lambda job: job.__name__)
 def test_shuffles_holdings_not_days(spark, many_accounts, job):
     before = shuffled_bytes(spark)
     job(spark, many_accounts).write.format("noop").mode("overwrite").save()
