@@ -70,6 +70,12 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(names.values())
 
 
+def test_near_duplicates_are_joined_without_broadcasts(docs, capsys):
+    near_duplicates(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     a, b, c = "a b c d e f", "g h i j k l", "m n o p q r"
     rows = [(1, a), (1, a), (1, b), (2, b), (2, c), (None, c), (None, "s t"), (None, "s t"), (3, None), (3, None), (3, ""), (4, a)]
