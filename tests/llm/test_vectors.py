@@ -6,7 +6,7 @@ import numpy as np
 
 from tallyspark.llm import neighbours
 from tallyspark.llm.cover_tree import largest_products
-from tallyspark.llm.graph import components
+from tallyspark.llm.graph import components, hang_lower
 from tallyspark.llm.neighbours import nearest_neighbours, usable_vectors
 
 
@@ -70,3 +70,9 @@ def test_components_of_a_chain_and_a_star(spark):
     roots = {r["node"]: r["root"] for r in components(edges).collect()}
     assert roots == {i: 100 for i in range(100, 161)} | {i: 5 for i in range(5, 30)}
     assert components(edges.limit(0)).count() == 0
+
+
+def test_rounds_over_a_graph_broadcast_nothing(spark, capsys):
+    hang_lower(spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
