@@ -14,14 +14,13 @@ and stand like those but have another name or prefix.
 from __future__ import annotations
 
 import re
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.hashing import IS_SPACE
+from tallyspark.llm.hashing import IS_SPACE, U64, prefix_sums, range_hash
 from tallyspark.llm.texts import free_name, per_text, read_table, text_bytes
 
 # Known formats in the order in which equal starts are listed; texts are lower-cased for "assign".
@@ -77,22 +76,11 @@ class Tokens:
     kinds: np.ndarray
     shapes: np.ndarray
 
-    def unusual(self) -> np.ndarray:
-        """Tokens that may belong to a secret: those with digits or joiners, with mixed or
-        many letters, and symbols beside them. All others, such as words, are outside."""
-        size = self.ends - self.starts
-        odd = (self.kinds & (DIGIT | JOINER) > 0) & (size >= 4) | (size >= 20) | (self.shapes & 3 > 1)
-        return odd | ((self.kinds == 0) & (np.append(odd[1:], False) | np.append(False, odd[:-1])))
-
     def features(self, at: np.ndarray) -> np.ndarray:
         """The weights that speak for the tags of the tokens at ``at``."""
         # Places beyond either end count as a token without shape or word.
-        around = at[:, None] + np.array(sorted({*SHAPE_PLACES, *WORD_PLACES})) + 3
-        n, lower = len(self.starts), self.text.lower()
-        words, shapes = np.zeros(n + 6, np.int64), np.concatenate([np.zeros(3, np.int64), self.shapes, np.zeros(3, np.int64)])
-        for i in np.unique(around).tolist():
-            if 3 <= i < n + 3:
-                words[i] = zlib.crc32(lower[self.starts[i - 3]:self.ends[i - 3]]) >> (32 - WORD_BITS)
+        hashed = range_hash(prefix_sums(np.frombuffer(self.text.lower(), np.uint8)), self.starts, self.ends) >> U64(64 - WORD_BITS)
+        words, shapes = (np.pad(values.astype(np.int64), 3) for values in (hashed, self.shapes))
         columns, base = [], 0
         for values, places, size in ((shapes, SHAPE_PLACES, SHAPES), (words, WORD_PLACES, 1 << WORD_BITS)):
             for place in places:
@@ -102,7 +90,7 @@ class Tokens:
         symbols, digits = (min(3, int(8 * part.mean())) for part in (self.kinds == 0, self.kinds & DIGIT > 0))
         own = 2 * (self.kinds[at] & DIGIT > 0) + (self.ends[at] - self.starts[at] >= 8)
         columns.append(base + 4 * (4 * symbols + digits) + own)
-        return np.stack(columns, 1).astype(np.int32)
+        return np.array(columns, np.int32).T
 
 
 def tokenize(text: bytes) -> Tokens:
@@ -138,30 +126,33 @@ def known_tags(tokens: Tokens, found: list[tuple[int, int, int, int]]) -> np.nda
 
 @dataclass
 class Field:
-    """Weights of all features for each tag, and of each tag (column) behind another (row)."""
+    """Weights of all features for each tag, and of each tag (column) behind another (row).
+    ``lead``, derived from these, is the most that a feature speaks for a tag other than outside."""
 
     weights: np.ndarray
     follow: np.ndarray
-
-    def tag(self, features: np.ndarray, pinned: np.ndarray, at: np.ndarray | None = None, n: int | None = None) -> np.ndarray:
-        """The best tags of a text of ``n`` tokens. ``features`` and ``pinned`` belong to
-        the ascending places ``at``; all other tokens are outside. Tokens that are pinned
-        to a tag other than outside keep it.
-
-        A token whose score for being outside leads by more than its two links to
-        neighbours can change is outside in the best sequence, whatever these are. The
-        Viterbi algorithm therefore runs from one such token to the next."""
-        at = np.arange(len(features)) if at is None else at
-        n = len(features) if n is None else n
-        scores = sum(self.weights[column] for column in features.T)
-        fixed = np.flatnonzero(pinned != OUTSIDE)
-        scores[fixed] = -1e6
-        scores[fixed, pinned[fixed]] = 0
-        open_ = scores[:, OUTSIDE] - scores[:, BEGIN:].max(1) <= 2 * (self.follow.max() - self.follow.min())
-        tags, scores, at = np.full(n, OUTSIDE), scores[open_], at[open_]
+    lead: np.ndarray | None = None
+
+    def __post_init__(self):
+        if self.lead is None:
+            self.lead = self.weights[:, BEGIN:].max(1) - self.weights[:, OUTSIDE]
+
+    def tag(self, features: np.ndarray, pinned: np.ndarray) -> np.ndarray:
+        """The best tags of a text. Tokens that are pinned to a tag other than outside keep it.
+
+        A token whose features speak for outside by more than its two links to neighbours
+        can change is outside in the best sequence, whatever these are. The Viterbi
+        algorithm therefore runs from one such token to the next."""
+        reach = 2 * (self.follow.max() - self.follow.min()) + 1e-3
+        at = np.flatnonzero((sum(self.lead.take(column) for column in features.T) >= -reach) | (pinned != OUTSIDE))
+        scores, tags = sum(self.weights[column] for column in features[at].T), np.full(len(pinned), OUTSIDE)
+        fixed = np.flatnonzero(pinned[at] != OUTSIDE)
+        if len(fixed):
+            scores[fixed] = -1e6
+            scores[fixed, pinned[at[fixed]]] = 0
         for places in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 1) + 1) if len(at) else []:
             start, end = at[places[0]], at[places[-1]] + 1
-            tags[start:end] = self.best_path(scores[places], start > 0, end < n)
+            tags[start:end] = self.best_path(scores[places], start > 0, end < len(tags))
         return tags
 
     def best_path(self, scores: np.ndarray, after: bool, before: bool) -> np.ndarray:
@@ -190,7 +181,7 @@ def fit_field(features: np.ndarray, tags: np.ndarray, steps: int = 25, rate: flo
     field = Field(np.zeros((N_WEIGHTS, 3), np.float32), np.zeros((3, 3), np.float32))
     if not (tags != OUTSIDE).any():
         field.weights[:, OUTSIDE] = 1
-        return field
+        return Field(field.weights, field.follow)
     # Windows of copied passages are equal; each counts once.
     once = np.unique(np.concatenate([features.reshape(len(tags), -1), tags], 1), axis=0, return_index=True)[1]
     features, tags = features[once], tags[once]
@@ -215,7 +206,7 @@ def fit_field(features: np.ndarray, tags: np.ndarray, steps: int = 25, rate: flo
                                         (field.follow, past[1], (pairs - linked) / n - decay * field.follow)):
             history += change ** 2
             values += rate * change / np.sqrt(history)
-    return field
+    return Field(field.weights, field.follow)
 
 
 def examples(text: bytes) -> tuple[bytes, bytes]:
@@ -270,10 +261,7 @@ def find_secrets(docs: DataFrame, field: Field | None = None) -> DataFrame:
         if not len(tokens.starts):
             return ([],)
         pinned = known_tags(tokens, found)
-        at = np.flatnonzero(tokens.unusual() | (pinned != OUTSIDE))
-        if not len(at):
-            return ([],)
-        tags = Field(**shared.value).tag(tokens.features(at), pinned[at], at, len(pinned))
+        tags = Field(**shared.value).tag(tokens.features(np.arange(len(pinned))), pinned)
         spans = [(start, kind, end) for kind, start, end, _ in found]
         # A secret ends before the next token that is outside or begins another one.
         inside = np.concatenate([[False], tags != OUTSIDE, [False]])
