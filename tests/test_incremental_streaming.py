@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import tempfile
 
 import pytest
@@ -31,6 +33,20 @@ def test_incremental_masters_equal_rebuild(spark, request, which):
                      i.price_master.toPandas())
 
 
+def test_pending_deliveries_are_merged_together(spark, tmp_path):
+    start = dt.datetime(2025, 1, 4, tzinfo=dt.timezone.utc)
+    prices = [(f"s{n}", k, "T", dt.date(2024, 1, k), float(k), start + dt.timedelta(hours=n)) for n in range(12) for k in (1, 2, n + 3)]
+    spark.createDataFrame(prices, "snapshot string, line_no int, ticker string, bar_date date, close double, fetched_at timestamp") \
+        .write.parquet(f"{tmp_path}/price_bars.parquet")
+    i = Inputs(spark, str(tmp_path))
+    for name, master in (("price_master", i.price_master),):
+        merged = getattr(incremental, f"{name}_incremental")(spark, str(tmp_path))
+        assert_same_rows(merged.toPandas(), master.toPandas())
+        # The files of one write share an id in their names.
+        files = glob.glob(f"{incremental._table_dir(i, f'{name}_incremental')}/data/part-*.parquet")
+        assert 1 <= len({f.rsplit("part-", 1)[1][6:42] for f in files}) <= 2
+
+
 def test_ledger_upsert_equals_deduplicated_ledger(spark, small_dir):
     got = incremental.ledger_upsert(spark, small_dir, batch_unit="year").toPandas()
     want = led.deduplicated_ledger(Inputs(spark, small_dir).trades).toPandas()
