@@ -36,10 +36,13 @@ def test_incremental_masters_equal_rebuild(spark, request, which):
 def test_pending_deliveries_are_merged_together(spark, tmp_path):
     start = dt.datetime(2025, 1, 4, tzinfo=dt.timezone.utc)
     prices = [(f"s{n}", k, "T", dt.date(2024, 1, k), float(k), start + dt.timedelta(hours=n)) for n in range(12) for k in (1, 2, n + 3)]
+    dividends = [(f"s{n}", k, "T", f"2024-01-{k:02d}", float(k), start + dt.timedelta(hours=n)) for n in range(12) for k in (1, 2, n + 3)]
     spark.createDataFrame(prices, "snapshot string, line_no int, ticker string, bar_date date, close double, fetched_at timestamp") \
         .write.parquet(f"{tmp_path}/price_bars.parquet")
+    spark.createDataFrame(dividends, "snapshot string, line_no int, ticker string, ex_date string, dividend double, fetched_at timestamp") \
+        .write.parquet(f"{tmp_path}/dividend_events.parquet")
     i = Inputs(spark, str(tmp_path))
-    for name, master in (("price_master", i.price_master),):
+    for name, master in (("price_master", i.price_master), ("dividend_master", i.dividend_master)):
         merged = getattr(incremental, f"{name}_incremental")(spark, str(tmp_path))
         assert_same_rows(merged.toPandas(), master.toPandas())
         # The files of one write share an id in their names.
