@@ -67,7 +67,7 @@ def dividend_income_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpriced_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero positions on report dates without a close."""
     i = Inputs(spark, data_dir)
-    return hold.unpriced_holdings(positions.running_positions(i.enriched, "account"), i.prices)
+    return positions.unpriced_positions(i.enriched, i.prices, "account")
 
 
 def realized_gains_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators import positions
 from tallyspark.operators.daily import BLOCK, daily_sums, each_day
 from tallyspark.plans import holdings, reports, returns
 from tallyspark.sources.tables import SCHEMAS
@@ -52,6 +55,36 @@ def test_shuffles_holdings_not_days(spark, many_accounts, job):
     assert shuffled_bytes(spark) - before < 12_000_000
 
 
+@pytest.mark.parametrize("job", [holdings.unpriced_holdings], ids=lambda job: job.__name__)
+def test_positions_meet_days_unshuffled(spark, many_accounts, job):
+    # As with price tables that are too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before = shuffled_bytes(spark)
+        job(spark, many_accounts).write.format("noop").mode("overwrite").save()
+        assert shuffled_bytes(spark) - before < 4_000_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def gaps(spark):
+    """Trades on days 1, 3, 5 and 7, and closes that miss some of them."""
+    def day(n):
+        return dt.date(2024, 1, n)
+    trades = [("a", "T", day(1), 10.0), ("a", "T", day(7), -10.0), ("b", "U", day(3), 5.0), ("c", "T", day(5), 1.0), ("c", "V", day(7), 2.0)]
+    closes = [("T", day(1), 4.0), ("T", day(4), 5.0), ("T", day(5), None), ("U", day(3), 2.0), ("U", day(3), 3.0), (None, day(3), 1.0)]
+    return (spark.createDataFrame(trades, "account string, ticker string, trade_date date, quantity double"),
+            spark.createDataFrame(closes, "ticker string, bar_date date, close double"))
+
+
+def test_unpriced_positions(gaps):
+    rows = {(r.account, r.ticker, r.report_date.day, r.quantity, r.last_priced_date and r.last_priced_date.day)
+            for r in positions.unpriced_positions(*gaps, "account").collect()}
+    assert rows == {("a", "T", 3, 10.0, 1), ("a", "T", 5, 10.0, 4), ("b", "U", 5, 5.0, 3), ("b", "U", 7, 5.0, 3),
+                    ("c", "T", 5, 1.0, 4), ("c", "T", 7, 1.0, 4), ("c", "V", 7, 2.0, None)}
+
+
 def test_sums_over_blocks(spark):
     held = spark.createDataFrame([
         ("a", "x", "T", BLOCK - 2, BLOCK + 1, 2.0), ("a", "x", "U", 0, 3, 5.0), ("a", "y", "T", 1, 2, 3.0),
