@@ -55,7 +55,7 @@ def test_shuffles_holdings_not_days(spark, many_accounts, job):
     assert shuffled_bytes(spark) - before < 12_000_000
 
 
-@pytest.mark.parametrize("job", [holdings.unpriced_holdings], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [holdings.unpriced_holdings, reports.valued_positions_by_account], ids=lambda job: job.__name__)
 def test_positions_meet_days_unshuffled(spark, many_accounts, job):
     # As with price tables that are too large to broadcast.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -85,6 +85,13 @@ def test_unpriced_positions(gaps):
                     ("c", "T", 5, 1.0, 4), ("c", "T", 7, 1.0, 4), ("c", "V", 7, 2.0, None)}
 
 
+def test_valued_positions(gaps):
+    rows = {(r.account, r.ticker, r.report_date.day, r.quantity, r.close_rows, r.market_value)
+            for r in positions.valued_positions(*gaps, "account").collect()}
+    assert rows == {("a", "T", 1, 10.0, 1, 40.0), ("a", "T", 5, 10.0, 1, 0.0), ("b", "U", 3, 5.0, 2, 25.0),
+                    ("c", "T", 1, 0.0, 1, 0.0), ("c", "T", 5, 1.0, 1, 0.0)}
+
+
 def test_sums_over_blocks(spark):
     held = spark.createDataFrame([
         ("a", "x", "T", BLOCK - 2, BLOCK + 1, 2.0), ("a", "x", "U", 0, 3, 5.0), ("a", "y", "T", 1, 2, 3.0),
