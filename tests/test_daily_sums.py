@@ -55,6 +55,14 @@ def test_shuffles_holdings_not_days(spark, many_accounts, job):
     assert shuffled_bytes(spark) - before < 12_000_000
 
 
+@pytest.mark.parametrize("job", [returns.account_value_at_risk], ids=lambda job: job.__name__)
+def test_replays_days_unshuffled(spark, many_accounts, job):
+    before = shuffled_bytes(spark)
+    job(spark, many_accounts).write.format("noop").mode("overwrite").save()
+    # The worst twentieth of the days of all accounts is 1.2 MB, and their replayed years 390 MB.
+    assert shuffled_bytes(spark) - before < 2_000_000
+
+
 @pytest.mark.parametrize("job", [holdings.unpriced_holdings, reports.valued_positions_by_account], ids=lambda job: job.__name__)
 def test_positions_meet_days_unshuffled(spark, many_accounts, job):
     # As with price tables that are too large to broadcast.
