@@ -55,7 +55,7 @@ def test_shuffles_holdings_not_days(spark, many_accounts, job):
     assert shuffled_bytes(spark) - before < 12_000_000
 
 
-@pytest.mark.parametrize("job", [returns.account_value_at_risk], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [returns.account_value_at_risk, returns.account_value_projection], ids=lambda job: job.__name__)
 def test_replays_days_unshuffled(spark, many_accounts, job):
     before = shuffled_bytes(spark)
     job(spark, many_accounts).write.format("noop").mode("overwrite").save()
