@@ -55,6 +55,15 @@ def test_shuffles_holdings_not_days(spark, many_accounts, job):
     assert shuffled_bytes(spark) - before < 12_000_000
 
 
+def test_values_only_month_ends(spark):
+    """Made-up trades and closes: shares bought between two month ends count from the later one."""
+    days = [dt.date(2024, 1, 3), dt.date(2024, 1, 30), dt.date(2024, 2, 5), dt.date(2024, 4, 2), dt.date(2024, 4, 9)]
+    flows = spark.createDataFrame([("a", "T", day, 1.0) for day in days], "account string, ticker string, trade_date date, flow double")
+    prices = spark.createDataFrame([("T", day, 10.0) for day in days], "ticker string, bar_date date, close double")
+    rows = positions.account_values(flows, prices, ["account"], dates=positions.month_end_dates(flows)).collect()
+    assert {(r.report_date, r.market_value) for r in rows} == {(days[1], 20.0), (days[2], 30.0), (days[4], 50.0)}
+
+
 @pytest.mark.parametrize("job", [returns.account_value_at_risk, returns.account_value_projection], ids=lambda job: job.__name__)
 def test_replays_days_unshuffled(spark, many_accounts, job):
     before = shuffled_bytes(spark)
