@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import positions
+from tallyspark.operators import analytics, positions
 from tallyspark.operators.daily import BLOCK, daily_sums, each_day
 from tallyspark.plans import holdings, reports, returns
 from tallyspark.sources.tables import SCHEMAS
@@ -84,6 +86,21 @@ def test_positions_meet_days_unshuffled(spark, many_accounts, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_correlates_many_tickers(spark):
+    """Made-up returns of 600 tickers, more than one group holds; pairs are never shuffled."""
+    rets = np.random.default_rng(5).normal(0, 0.01, (600, 70))
+    rows = pd.DataFrame({"ticker": np.repeat([f"T{i:03d}" for i in range(600)], 70), "ret": rets.ravel(),
+                         "bar_date": np.tile([dt.date(2024, 1, 1) + dt.timedelta(k) for k in range(70)], 600)})
+    before = shuffled_bytes(spark)
+    got = analytics.return_correlation(spark.createDataFrame(rows, "ticker string, ret double, bar_date date")).toPandas()
+    # Sums for each of the 179,700 pairs would be over 6 MB.
+    assert shuffled_bytes(spark) - before < 4_000_000
+    a, b = np.triu_indices(600, 1)
+    got = got.sort_values(["ticker_a", "ticker_b"])
+    assert list(got.ticker_a) == [f"T{i:03d}" for i in a] and list(got.ticker_b) == [f"T{i:03d}" for i in b]
+    assert (got.n_common == 70).all() and np.allclose(got["corr"], np.corrcoef(rets)[a, b], atol=1e-9)
+
+
 @pytest.fixture
 def gaps(spark):
     """Trades on days 1, 3, 5 and 7, and closes that miss some of them."""
